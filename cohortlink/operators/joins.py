@@ -19,12 +19,16 @@ BROADCAST_MAX_ROWS = 100_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it is small.
 
-    The count stops at ``max_rows + 1`` rows.  Larger tables are returned
-    unmarked, so the join falls back to a shuffle (which adaptive execution
-    may still turn into a broadcast once it has seen the real size).
+    The table is cached while it is counted, so a small lookup (typically an
+    aggregate of a large input) is computed once for both the check and the
+    join.  Larger tables are released and returned unmarked, so the join
+    falls back to a shuffle (which adaptive execution may still turn into a
+    broadcast once it has seen the real size).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    cached = df.cache()
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df
 
 
