@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Session setting naming the folder that jobs write their tables to.  Where
@@ -33,13 +35,19 @@ def output_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from the files.
+    """Write ``df`` as a Parquet table in the shared folder and continue from the files.
 
-    A lost executor then recomputes from the checkpoint rather than from the
-    raw sources, and later plans stay small instead of repeating every step
-    that produced ``df``.
+    The plan runs once (a reliable RDD checkpoint would compute it a second
+    time to write it).  A lost executor then recomputes from the written
+    files rather than from the raw sources, later plans stay small instead
+    of repeating every step that produced ``df``, and reading the table back
+    prunes columns and pushes filters into the scan.  Each call writes a new
+    folder, so concurrent jobs never share one.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{output_root(spark)}/_lineage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 # Settings a job benefits from at any scale: adaptive execution re-plans
