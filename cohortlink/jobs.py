@@ -51,12 +51,14 @@ def _corrected(spark, source_dir):
 
 
 def _clean_applications(spark, source_dir):
-    return registry_path.clean_applications(read_table(spark, source_dir, "applications"))
+    return registry_path.clean_applications(read_table(spark, source_dir, "applications"),
+                                            cut=cut_lineage)
 
 
 def _clean_decisions(spark, source_dir):
     return decision_path.clean_decisions(read_table(spark, source_dir, "decisions"),
-                                         read_table(spark, source_dir, "name_aliases"))
+                                         read_table(spark, source_dir, "name_aliases"),
+                                         cut=cut_lineage)
 
 
 def _registry_outcomes(spark, source_dir):
@@ -260,7 +262,7 @@ def link_left(spark: SparkSession, source_dir: str) -> DataFrame:
 def link_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applications marked as enrolled; an enrolled applicant keeps only enrolled rows."""
     return registry_path.link_registry(_clean_applications(spark, source_dir),
-                                       read_table(spark, source_dir, "registry"))
+                                       read_table(spark, source_dir, "registry"), cut_lineage)
 
 
 def missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,8 +407,8 @@ def namesake_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names removed as namesakes on both cohort paths."""
     apps = registry_path.prefer_state_funded(
         registry_path.normalise_applications(read_table(spark, source_dir, "applications")))
-    dec = decision_path.resolve_decisions(decision_path.prefer_state_funded(
-        decision_path.normalise_decisions(read_table(spark, source_dir, "decisions"))))
+    dec = decision_path.resolve_decisions(cut_lineage(decision_path.prefer_state_funded(
+        decision_path.normalise_decisions(read_table(spark, source_dir, "decisions")))), cut_lineage)
     return audit.namesake_report(apps, dec)
 
 

@@ -17,7 +17,8 @@ from cohortlink.functions import (
 from cohortlink.operators import (
     group_size, keep_unambiguous, link_full, prefer_if_any, prefer_when_multiple, remap_key,
 )
-from cohortlink.plans.registry_path import OUTCOME_COLUMNS, STATE_FUNDED
+from cohortlink.plans.registry_path import OUTCOME_COLUMNS, STATE_FUNDED, Cut
+from cohortlink.session import keep_plan
 
 DECISION_COHORT = "2024/25"
 # Decision code of an admission.
@@ -44,20 +45,25 @@ def prefer_state_funded(df: DataFrame) -> DataFrame:
     return prefer_when_multiple(df, ["name", "programme"], F.col("funding") == F.lit(STATE_FUNDED))
 
 
-def resolve_decisions(df: DataFrame) -> DataFrame:
+def resolve_decisions(df: DataFrame, cut: Cut = keep_plan) -> DataFrame:
     """Count programmes per applicant, then keep an admitted applicant's admissions only."""
-    counted = group_size(df, ["applicant_id"], "n_programmes")
+    counted = cut(group_size(df, ["applicant_id"], "n_programmes"))
     return prefer_if_any(counted, ["applicant_id"], F.col("decision") == F.lit(ADMITTED_CODE))
 
 
 def clean_decisions(decisions: DataFrame, aliases: DataFrame,
-                    suffix: str = ENGLISH_SUFFIX) -> DataFrame:
+                    suffix: str = ENGLISH_SUFFIX, cut: Cut = keep_plan) -> DataFrame:
     """Cleaned decisions: funding resolved, programmes counted, namesakes removed, aliases applied.
 
     The alias runs after the namesake filter and may create a new collision.
     Columns: ``cohort, name, applicant_id, programme, funding, decision, n_programmes``.
+
+    Four group rules run in a row and each reads its input twice, so
+    without cuts the plan would repeat the first rule sixteen times; ``cut``
+    is applied between the rules (see :func:`registry_path.clean_applications`).
     """
-    df = resolve_decisions(prefer_state_funded(normalise_decisions(decisions, suffix)))
+    funded = cut(prefer_state_funded(normalise_decisions(decisions, suffix)))
+    df = cut(resolve_decisions(funded, cut))
     df = keep_unambiguous(df, ["name"], "applicant_id")
     df = remap_key(df, aliases, "name")
     return df.select("cohort", "name", "applicant_id", "programme", "funding", "decision",

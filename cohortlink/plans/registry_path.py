@@ -8,6 +8,8 @@ is never stripped, so a padded registry name does not match.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from cohortlink.functions import (
 from cohortlink.operators import (
     group_size, keep_unambiguous, link_full, prefer_if_any, prefer_when_multiple,
 )
+from cohortlink.session import keep_plan
+
+Cut = Callable[[DataFrame], DataFrame]
 
 # Funding code of a state-funded place, preferred when a person applied to
 # both funding variants of a programme.
@@ -51,13 +56,19 @@ def prefer_state_funded(df: DataFrame, keys=APPLICATION_KEY) -> DataFrame:
     return prefer_when_multiple(df, list(keys), F.col("funding") == F.lit(STATE_FUNDED))
 
 
-def clean_applications(applications: DataFrame, suffix: str = ENGLISH_SUFFIX) -> DataFrame:
+def clean_applications(applications: DataFrame, suffix: str = ENGLISH_SUFFIX,
+                       cut: Cut = keep_plan) -> DataFrame:
     """Normalised applications with funding variants resolved and namesakes removed.
 
     A name carrying two applicant ids within a cohort is ambiguous and both
     persons drop (their roster entries later show as not applied).
+
+    Each group rule reads its input twice (rows and group aggregate), so
+    ``cut`` is applied between the two rules; with
+    :func:`cohortlink.session.cut_lineage` the second rule reads a stored
+    table instead of repeating the first rule in both of its branches.
     """
-    df = prefer_state_funded(normalise_applications(applications, suffix))
+    df = cut(prefer_state_funded(normalise_applications(applications, suffix)))
     return keep_unambiguous(df, list(PERSON_KEY), "applicant_id")
 
 
@@ -69,11 +80,12 @@ def registry_cohorts(registry: DataFrame) -> DataFrame:
     })
 
 
-def link_registry(clean: DataFrame, registry: DataFrame) -> DataFrame:
+def link_registry(clean: DataFrame, registry: DataFrame, cut: Cut = keep_plan) -> DataFrame:
     """Mark applications found in the registry; an enrolled applicant keeps only those.
 
     Columns: ``cohort, name, applicant_id, programme, birth_date,
-    registry_birth_date, start_text``.
+    registry_birth_date, start_text``.  ``cut`` is applied to the joined
+    rows, which the enrolled-only rule reads twice.
     """
     apps = clean.select("name", "programme", "cohort", "applicant_id", "birth_date").distinct()
     reg = registry_cohorts(registry).select(
@@ -82,7 +94,7 @@ def link_registry(clean: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("birth_date").alias("registry_birth_date"), "start_text")
     cond = ((apps["name"] == reg["_reg_name"]) & (apps["programme"] == reg["_reg_programme"])
             & (apps["cohort"] == reg["_reg_cohort"]))
-    joined = apps.join(reg, cond, "left").drop("_reg_name", "_reg_programme", "_reg_cohort")
+    joined = cut(apps.join(reg, cond, "left").drop("_reg_name", "_reg_programme", "_reg_cohort"))
     linked = prefer_if_any(joined, ["applicant_id"], F.col("start_text").isNotNull())
     return linked.select("cohort", "name", "applicant_id", "programme", "birth_date",
                          "registry_birth_date", "start_text")

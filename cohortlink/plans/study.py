@@ -59,17 +59,18 @@ def _keep(df: DataFrame) -> DataFrame:
 def cohort_tables(src: Sources, cut: Callable[[DataFrame], DataFrame] = _keep) -> CohortTables:
     """Plan both cohort paths from the sources.
 
-    ``cut`` is applied to the roster summaries and the cleaned applications
-    and decisions, the tables several later steps reuse; pass
+    ``cut`` is applied to the roster summaries, the cleaned applications and
+    decisions and the linked applications (the tables several later steps
+    reuse), and between the group rules inside the cleaning steps; pass
     :func:`cohortlink.session.cut_lineage` to materialise them once.
     """
     summary = cut(roster.roster_summary(
         roster_rows(src.roster_grid, sheets_of(REGISTRY_PATH_COHORTS))))
     corrected = cut(roster.roster_summary_corrected(
         roster_rows(src.roster_grid, sheets_of(DECISION_PATH_COHORTS)), src.birthplace_fixes))
-    clean_apps = cut(registry_path.clean_applications(src.applications))
-    linked = registry_path.link_registry(clean_apps, src.registry)
-    clean_dec = cut(decision_path.clean_decisions(src.decisions, src.name_aliases))
+    clean_apps = cut(registry_path.clean_applications(src.applications, cut=cut))
+    linked = cut(registry_path.link_registry(clean_apps, src.registry, cut))
+    clean_dec = cut(decision_path.clean_decisions(src.decisions, src.name_aliases, cut=cut))
     return CohortTables(
         summary=summary, corrected=corrected, clean_applications=clean_apps, linked=linked,
         clean_decisions=clean_dec,

@@ -34,6 +34,11 @@ def output_root(spark: SparkSession) -> str:
         f"no output folder: set {OUTPUT_DIR_KEY} or {CHECKPOINT_DIR_KEY} to a shared folder")
 
 
+def keep_plan(df: DataFrame) -> DataFrame:
+    """Continue from ``df`` as it is: the cut that writes nothing."""
+    return df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and continue from the files.
 

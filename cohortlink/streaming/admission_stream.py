@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlink.plans import decision_path, outcomes, reports, roster
+from cohortlink.session import cut_lineage
 from cohortlink.sources.sheets import roster_rows, sheets_of
 from cohortlink.sources.tables import read_written, write_table
 
@@ -27,7 +28,7 @@ RATE_COLUMNS = ("prepared", "outcome", "n", "pct")
 
 def admission_rate_of(decisions: DataFrame, summary: DataFrame, aliases: DataFrame) -> DataFrame:
     """Admission rate of one decision cohort from its decision rows and roster summary."""
-    clean = decision_path.clean_decisions(decisions, aliases)
+    clean = cut_lineage(decision_path.clean_decisions(decisions, aliases, cut=cut_lineage))
     person_rows = outcomes.persons(decision_path.outcomes_from_decisions(clean, summary))
     return reports.admission_rate(person_rows)
 
