@@ -47,7 +47,8 @@ def _summary(spark, source_dir):
 
 def _corrected(spark, source_dir):
     return roster.roster_summary_corrected(_roster(spark, source_dir, DECISION_PATH),
-                                           read_table(spark, source_dir, "birthplace_fixes"))
+                                           read_table(spark, source_dir, "birthplace_fixes"),
+                                           cut=cut_lineage)
 
 
 def _clean_applications(spark, source_dir):

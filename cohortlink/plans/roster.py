@@ -7,11 +7,14 @@ summary rows and later multiply joined rows; the audit reports this.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlink.functions import strip_strings, upper_key
 from cohortlink.operators import ordered_concat, override_by_key
+from cohortlink.session import keep_plan
 
 # Reading order of roster rows within a cohort; sheet and workbook cut a
 # participant's rows into contiguous pieces for the course list.
@@ -48,8 +51,8 @@ def roster_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def roster_summary_corrected(rows: DataFrame, fixes: DataFrame,
-                             cohort: str = DECISION_COHORT) -> DataFrame:
+def roster_summary_corrected(rows: DataFrame, fixes: DataFrame, cohort: str = DECISION_COHORT,
+                             cut: Callable[[DataFrame], DataFrame] = keep_plan) -> DataFrame:
     """Participant summary of one cohort, one row per participant and birthplace.
 
     ``rows`` are that cohort's roster rows.  Birthplaces of participants
@@ -58,8 +61,10 @@ def roster_summary_corrected(rows: DataFrame, fixes: DataFrame,
     the name then gives its own row, so two birthplaces double the
     participant's joined rows later.
     Columns: ``name, birthplace, n_courses, courses, cohort``.
+    ``cut`` is applied to the corrected rows, which both the course lists
+    and the birthplaces read.
     """
-    cleaned = override_by_key(clean_roster_rows(rows), fixes, "name", "birthplace")
+    cleaned = cut(override_by_key(clean_roster_rows(rows), fixes, "name", "birthplace"))
     lists = course_lists(cleaned.where(F.col("name").isNotNull()), ["name"])
     places = cleaned.select("name", "birthplace").distinct()
     # A null name matches no course list, so its count and list stay null.

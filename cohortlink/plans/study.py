@@ -67,7 +67,8 @@ def cohort_tables(src: Sources, cut: Callable[[DataFrame], DataFrame] = _keep) -
     summary = cut(roster.roster_summary(
         roster_rows(src.roster_grid, sheets_of(REGISTRY_PATH_COHORTS))))
     corrected = cut(roster.roster_summary_corrected(
-        roster_rows(src.roster_grid, sheets_of(DECISION_PATH_COHORTS)), src.birthplace_fixes))
+        roster_rows(src.roster_grid, sheets_of(DECISION_PATH_COHORTS)), src.birthplace_fixes,
+        cut=cut))
     clean_apps = cut(registry_path.clean_applications(src.applications, cut=cut))
     linked = cut(registry_path.link_registry(clean_apps, src.registry, cut))
     clean_dec = cut(decision_path.clean_decisions(src.decisions, src.name_aliases, cut=cut))
