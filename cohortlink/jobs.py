@@ -142,7 +142,8 @@ def ordered_concat(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attach_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Course count of the participant on every 2024/25 roster row."""
-    rows = _roster(spark, source_dir, DECISION_PATH).withColumn("name", fn.strip("name"))
+    rows = cut_lineage(_roster(spark, source_dir, DECISION_PATH)
+                       .withColumn("name", fn.strip("name")).select("cell_row_id", "name", "course"))
     summary = op.count_by(rows, ["name"], "n_courses")
     return op.attach_summary(summary, rows, ["name"]).select(
         "cell_row_id", "name", "course", "n_courses")
