@@ -506,6 +506,11 @@ def programme_admission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.programme_admission_rate(_outcomes(spark, source_dir))
 
 
+def programme_cohort_admission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admission share per programme and cohort for prepared and unprepared applications."""
+    return reports.programme_cohort_admission_rate(_outcomes(spark, source_dir))
+
+
 def counts_by_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """People per number of course rows and outcome."""
     return reports.counts_by_course_load(_persons(spark, source_dir))
@@ -807,6 +812,12 @@ PROGRAMME_ADMISSION_RATE_SQL = study_sql(
     "AS n_admitted, count(*) FILTER (WHERE outcome = 'admitted') / count(*) * 100.0 AS pct_admitted "
     "FROM outcomes_all WHERE outcome <> 'not_applied' AND programme IS NOT NULL "
     "AND prepared IS NOT NULL GROUP BY programme, prepared")
+PROGRAMME_COHORT_ADMISSION_RATE_SQL = study_sql(
+    "SELECT programme, cohort, prepared, count(*) AS n, "
+    "count(*) FILTER (WHERE outcome = 'admitted') AS n_admitted, "
+    "count(*) FILTER (WHERE outcome = 'admitted') / count(*) * 100.0 AS pct_admitted "
+    "FROM outcomes_all WHERE outcome <> 'not_applied' AND programme IS NOT NULL "
+    "AND cohort IS NOT NULL AND prepared IS NOT NULL GROUP BY programme, cohort, prepared")
 COUNTS_BY_COURSE_LOAD_SQL = study_sql(_count_sql("persons", "n_courses, outcome"))
 SHARE_BY_COURSE_LOAD_SQL = study_sql(_share_sql("persons", "n_courses"))
 COUNTS_BY_APPLICATION_LOAD_SQL = study_sql(_count_sql("applicant_persons", "n_programmes, outcome"))

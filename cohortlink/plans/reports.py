@@ -76,15 +76,37 @@ def share_by_application_load(persons: DataFrame) -> DataFrame:
     return share_table(applicants(persons), ["n_programmes"], "outcome", OUTCOMES)
 
 
-def programme_admission_rate(outcomes: DataFrame) -> DataFrame:
-    """Admission share per programme for prepared and unprepared applications."""
-    rows = applicants(outcomes).where(F.col("programme").isNotNull() & F.col("prepared").isNotNull())
-    return (rows.groupBy("programme", "prepared")
+def admission_rate_by(outcomes: DataFrame, dims: list[str]) -> DataFrame:
+    """Applications, admissions and admission share per ``dims`` and preparation flag.
+
+    One aggregation with a map-side partial step; rows with a null
+    dimension or flag are left out.
+    """
+    dims = [*dims, "prepared"]
+    present = F.lit(True)
+    for d in dims:
+        present = present & F.col(d).isNotNull()
+    rows = applicants(outcomes).where(present)
+    return (rows.groupBy(*dims)
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(F.col("outcome") == F.lit(ADMITTED)).alias("n_admitted"))
             .withColumn("pct_admitted", (F.col("n_admitted") / F.col("n") * F.lit(100.0)).cast("double")))
 
 
+def programme_admission_rate(outcomes: DataFrame) -> DataFrame:
+    """Admission share per programme for prepared and unprepared applications."""
+    return admission_rate_by(outcomes, ["programme"])
+
+
+def programme_cohort_admission_rate(outcomes: DataFrame) -> DataFrame:
+    """Admission share per programme and cohort for prepared and unprepared applications.
+
+    Shows whether the preparation effect holds within each programme every
+    year, rather than only pooled over programmes and cohorts.
+    """
+    return admission_rate_by(outcomes, ["programme", "cohort"])
+
+
 # Report name -> (function, whether it reads the collapsed person table).
 REPORTS = {
     "counts_by_programme": (counts_by_programme, False),
