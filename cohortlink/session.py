@@ -55,6 +55,44 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path).select(*df.columns)
 
 
+class Scratch:
+    """Intermediate tables of one run, in a folder of their own in the shared folder.
+
+    ``cut`` writes a table and continues from its files, like ``cut_lineage``.
+    Leaving the ``with`` block removes the folder, so nothing that is still to
+    be read may depend on it: pass what the caller gets through ``keep``,
+    which writes outside that folder.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.root = f"{output_root(spark)}/_scratch/{uuid.uuid4().hex}"
+        self._tables = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        remove_folder(self.spark, self.root)
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` below the run's folder and read it back."""
+        path = f"{self.root}/{self._tables}"
+        self._tables += 1
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write a result that outlives the run's folder and read it back."""
+        return cut_lineage(df)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made, on whatever file system holds it."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 # Settings a job benefits from at any scale: adaptive execution re-plans
 # joins and shuffle partitions from real sizes and splits skewed partitions.
 RECOMMENDED_CONF = {
