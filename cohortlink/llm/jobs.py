@@ -5,20 +5,30 @@ Each job takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlink.llm.mixing import mix_sources
+from cohortlink.llm.neighbours import nearest_vectors, scaled
 from cohortlink.llm.packing import pack_batches
 from cohortlink.llm.quality import quality_score, train_quality_model
 from cohortlink.llm.repeats import cut_repeats
 from cohortlink.llm.simhash import near_duplicates
+from cohortlink.llm.tokens import read_token_records, token_index, write_token_records
+from cohortlink.session import output_root
 from cohortlink.sources.tables import read_table
 
 # Documents are kept from this score on.
 LEAST_QUALITY = 0.3
 # One document in so many is held out of training, to measure the classifier on.
 HOLD_OUT = 5
+# One vector in so many is a query.
+QUERY_STEP = 100
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 2
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +72,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def batch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The length bucket and batch of every document."""
     return pack_batches(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", scaled("embedding").alias("vector"))
+    return nearest_vectors(vectors, F.col("vec_id") % QUERY_STEP == 0, k=10)
+
+
+def token_records(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token records in the shared folder and read them back.
+
+    ``tokenizer_dir`` holds the vocabulary file; it defaults to ``TOKENIZER_DIR``.
+    """
+    target = f"{output_root(spark)}/token_records/{uuid.uuid4().hex}"
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    write_token_records(read_table(spark, folder, "documents"), target, vocabulary, END_ID)
+    return read_token_records(token_index(spark, target), target).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
