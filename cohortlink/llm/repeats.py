@@ -141,9 +141,10 @@ def _settle(runs: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame,
     comes with several wholes, one run of each goes on to the next pass, where
     its windows meet those of the others.
     """
-    cores = (runs.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("a"),
-                                      F.max("whole").alias("b"))
-             .filter("n > 1").select("core", (F.col("a") == F.col("b")).alias("alike")))
+    # Written first: Spark splits a frequent core only in a join of two plain shuffles.
+    cores = scratch.cut(runs.groupBy("core").agg(
+        F.count(F.lit(1)).alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
+        .filter("n > 1").select("core", (F.col("a") == F.col("b")).alias("alike")))
     shared = scratch.cut(runs.join(cores, "core"))
     place = F.struct(*TEXT, "anchor", "low", "high")
     kinds = scratch.cut(shared.filter("not alike").groupBy("core", "whole")
