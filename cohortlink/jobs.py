@@ -9,7 +9,7 @@ that jobs which store tables write them first (below
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from cohortlink import operators as op
 from cohortlink.plans import audit, decision_path, outcomes, registry_path, reports, roster, study
 from cohortlink.session import cut_lineage, output_root
 from cohortlink.sources import sheets
-from cohortlink.sources.tables import read_table, read_written, write_table
+from cohortlink.sources.tables import read_table, read_written, table_path, write_table
+from cohortlink.sources.workbooks import decode_workbooks, missing_to_null
 from cohortlink.streaming import admission_stream
 
 REGISTRY_PATH = study.REGISTRY_PATH_COHORTS
@@ -33,6 +34,11 @@ def sources(spark: SparkSession, source_dir: str) -> study.Sources:
         "name_aliases")])
 
 
+def _output(spark, source_dir):
+    """Where results of one source folder are written; those of another don't touch it."""
+    return f"{output_root(spark)}/{hashlib.sha1(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _grid(spark, source_dir):
     return read_table(spark, source_dir, "roster_grid")
 
@@ -120,6 +126,36 @@ def scan_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     return sheets.scan_sheet(_grid(spark, source_dir), "Intenzív 2022")
 
 
+def scan_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cell rows of every sheet of the registry's exported workbooks; unreadable files by name alone."""
+    return decode_workbooks(read_table(spark, source_dir, "registry_workbooks"))
+
+
+def load_registry_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The student registry from its exported workbooks, written as a table.
+
+    Rows below the title row of each workbook's first sheet, with columns by
+    position.  Files that can't be opened are listed in a table beside it.
+    """
+    root = _output(spark, source_dir)
+    grid = cut_lineage(scan_workbooks(spark, source_dir))
+    write_table(grid.where(F.col("sheet").isNull()).select(F.col("workbook").alias("file")),
+                f"{root}/unreadable_workbooks")
+    filled = grid.where((F.col("sheet_no") == 0) & (F.col("row_no") > 1)
+                        & F.exists("cells", lambda c: c.isNotNull()))
+    names = ("student_code", "print_name", "admission_id", "birth_date", "birthplace", "programme", "start_text")
+    rows = missing_to_null(filled).select(F.col("workbook").alias("file"), "row_no",
+                                          *[sheets.cell(i).alias(n) for i, n in enumerate(names)])
+    start = F.col("start_text")
+    # Numbers may be stored as 1234, 1234.0 or 1.234E3.
+    number = F.expr("coalesce(try_cast(admission_id AS bigint), try_cast(try_cast(admission_id AS double) AS bigint))")
+    rows = rows.withColumns({
+        "admission_id": number,
+        "cohort": F.when(start.isNull() | start.startswith("2022"), "2022/23").when(start.startswith("2023"), "2023/24")})
+    write_table(rows, f"{root}/registry_from_workbooks")
+    return spark.read.parquet(f"{root}/registry_from_workbooks")
+
+
 # Roster summaries
 
 def roster_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,7 +402,7 @@ def link_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decision names and roster participants of 2024/25, full outer joined on the name."""
     dec = read_table(spark, source_dir, "decisions").select(
         fn.upper_key(fn.strip("name")).alias("name"), "applicant_id").distinct()
-    right = _corrected(spark, source_dir).select("name", "n_courses")
+    right = cut_lineage(_corrected(spark, source_dir).select("name", "n_courses"))
     return op.link_full(dec, right, ["name"]).select("name", "applicant_id", "n_courses")
 
 
@@ -384,12 +420,9 @@ def check_counts_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coalesce_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each link name of the 2024/25 outer join with the side(s) it came from."""
-    left = _clean_decisions(spark, source_dir).withColumn("_from_decisions", F.lit(True))
-    right = _corrected(spark, source_dir).withColumn("_from_roster", F.lit(True))
-    joined = op.link_full(left, right, ["name", "cohort"])
-    sides = joined.groupBy("name").agg(
-        F.max(F.coalesce("_from_decisions", F.lit(False))).alias("_d"),
-        F.max(F.coalesce("_from_roster", F.lit(False))).alias("_r"))
+    left = _clean_decisions(spark, source_dir).select("name", F.lit(True).alias("_d"), F.lit(False).alias("_r"))
+    right = _corrected(spark, source_dir).select("name", F.lit(False).alias("_d"), F.lit(True).alias("_r"))
+    sides = left.union(right).groupBy("name").agg(F.max("_d").alias("_d"), F.max("_r").alias("_r"))
     return sides.select("name", F.when(F.col("_d") & F.col("_r"), F.lit("both"))
                         .when(F.col("_d"), F.lit("decisions")).otherwise(F.lit("roster"))
                         .alias("side"))
@@ -440,12 +473,12 @@ def approx_applicants_per_programme(spark: SparkSession, source_dir: str) -> Dat
 def outcomes_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """All cohorts' outcome rows, written partitioned by cohort and read back."""
     return study.write_outcomes(spark, _outcomes(spark, source_dir),
-                                f"{output_root(spark)}/outcomes_all")
+                                f"{_output(spark, source_dir)}/outcomes_all")
 
 
 def persons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome rows with each rejected person once per cohort, written partitioned by cohort."""
-    return study.write_outcomes(spark, _persons(spark, source_dir), f"{output_root(spark)}/persons")
+    return study.write_outcomes(spark, _persons(spark, source_dir), f"{_output(spark, source_dir)}/persons")
 
 
 def keep_groups_with(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -533,7 +566,7 @@ def share_by_application_load(spark: SparkSession, source_dir: str) -> DataFrame
 
 def write_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute outcomes once, write the eight reports, return their row counts."""
-    root = output_root(spark)
+    root = _output(spark, source_dir)
     outcome_rows = study.write_outcomes(spark, _outcomes(spark, source_dir),
                                         f"{root}/outcomes_all")
     person_rows = study.write_outcomes(spark, outcomes.persons(outcome_rows), f"{root}/persons")
@@ -546,14 +579,14 @@ def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     t = study.cohort_tables(src, cut_lineage)
     table = audit.quality_audit(t.summary, t.corrected, t.clean_applications, src.registry,
                                 outcomes.outcomes_all(t.registry_outcomes, t.decision_outcomes))
-    path = f"{output_root(spark)}/quality_audit"
+    path = f"{_output(spark, source_dir)}/quality_audit"
     write_table(table, path)
     return read_written(spark, path, ["check", "expected", "actual", "passed"])
 
 
 def admission_study_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole study from the raw tables: outcomes, persons, reports and audit, written."""
-    return study.run_study(spark, sources(spark, source_dir), output_root(spark))
+    return study.run_study(spark, sources(spark, source_dir), _output(spark, source_dir))
 
 
 def admission_rate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -562,13 +595,13 @@ def admission_rate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     The stream checkpoint, the landed rows and the result live together
     below the output folder, in a sub-folder per source folder, so a rerun
     resumes rather than counting rows twice, and the checkpoint can never
-    disagree with the rows it records.
+    disagree with the rows it records.  Files that are added to the decisions
+    table are picked up; a file rewritten under its old name is not.
     """
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    state = f"{output_root(spark)}/admission_rate_stream/{tag}"
+    state = f"{_output(spark, source_dir)}/admission_rate_stream"
     checkpoint = f"{state}/checkpoint"
     return admission_stream.run_until_caught_up(
-        spark, source_dir, "decisions.parquet", state, checkpoint,
+        spark, table_path(source_dir, "decisions"), "*.parquet", state, checkpoint,
         grid=_grid(spark, source_dir),
         fixes=read_table(spark, source_dir, "birthplace_fixes"),
         aliases=read_table(spark, source_dir, "name_aliases"))
@@ -579,7 +612,7 @@ def admission_rate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 # tables registered as views under their own names.  The tests compare every
 # job above with its statement here.
 
-_STUDY_VIEWS = (Path(__file__).parent / "plans" / "study_views.sql").read_text(encoding="utf-8")
+_STUDY_VIEWS = files("cohortlink.plans").joinpath("study_views.sql").read_text(encoding="utf-8")
 
 
 def study_sql(select: str) -> str:

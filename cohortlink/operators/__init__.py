@@ -5,7 +5,7 @@ from cohortlink.operators.groups import (
     keys_complete, ordered_concat, prefer_if_any, prefer_when_multiple,
 )
 from cohortlink.operators.joins import (
-    attach_summary, broadcast_if_small, keep_groups_with, link_full, link_left,
+    attach_summary, keep_groups_with, link_full, link_left,
     override_by_key, remap_key,
 )
 from cohortlink.operators.quality import (
@@ -13,18 +13,18 @@ from cohortlink.operators.quality import (
 )
 from cohortlink.operators.reshape import (
     count_by, count_distinct, crosstab, distinct_rows, distinct_values,
-    key_frequencies, melt, missing_values, observed_levels, order_categories, row_percent,
+    key_frequencies, melt, missing_values, order_categories, row_percent,
     share_table, union_by_name,
 )
 
 __all__ = [
     "ambiguous_groups", "collapse_subset", "first_per_group", "group_size", "keep_unambiguous",
     "keys_complete", "ordered_concat", "prefer_if_any", "prefer_when_multiple",
-    "attach_summary", "broadcast_if_small", "keep_groups_with", "link_full", "link_left",
+    "attach_summary", "keep_groups_with", "link_full", "link_left",
     "override_by_key", "remap_key",
     "audit_row", "check_complete_keys", "check_counts_reconcile", "check_coverage",
     "check_unique_key",
     "count_by", "count_distinct", "crosstab", "distinct_rows", "distinct_values",
-    "key_frequencies", "melt", "missing_values", "observed_levels", "order_categories",
+    "key_frequencies", "melt", "missing_values", "order_categories",
     "row_percent", "share_table", "union_by_name",
 ]

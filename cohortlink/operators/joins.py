@@ -11,26 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table we ship to every task as a broadcast side.  Lookup tables
-# above it join with a shuffle instead.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small.
-
-    The table is cached while it is counted, so a small lookup (typically an
-    aggregate of a large input) is computed once for both the check and the
-    join.  Larger tables are released and returned unmarked, so the join
-    falls back to a shuffle (which adaptive execution may still turn into a
-    broadcast once it has seen the real size).
-    """
-    cached = df.cache()
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
-
 
 def attach_summary(summary: DataFrame, detail: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Right outer join of a per-key summary onto every detail row."""
@@ -76,7 +56,6 @@ def override_by_key(df: DataFrame, fixes: DataFrame, key: str, col: str,
     fix_col = fix_col or col
     lookup = fixes.select(F.col(fix_key).alias("_fix_key"), F.col(fix_col).alias("_fix_val"),
                           F.lit(True).alias("_fixed"))
-    lookup = broadcast_if_small(lookup)
     out = df.join(lookup, df[key] == lookup["_fix_key"], "left")
     out = out.withColumn(col, F.when(F.col("_fixed"), F.col("_fix_val")).otherwise(F.col(col)))
     return out.drop("_fix_key", "_fix_val", "_fixed")

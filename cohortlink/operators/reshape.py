@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from cohortlink.operators.groups import keys_complete
 
-# Most distinct levels a crosstab column may have; more is an error, not a
-# silently truncated table.
-MAX_LEVELS = 10_000
-
 
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per distinct combination of ``cols``; nulls compare equal."""
@@ -45,15 +41,6 @@ def count_by(df: DataFrame, dims: Sequence[str], out: str = "n") -> DataFrame:
 key_frequencies = count_by
 
 
-def observed_levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list:
-    """The distinct non-null values of a level column, failing beyond ``max_levels``."""
-    rows = (df.where(F.col(col).isNotNull()).select(col).distinct()
-            .limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"column {col!r} has more than {max_levels} levels")
-    return sorted(r[0] for r in rows)
-
-
 def crosstab(df: DataFrame, rows: Sequence[str], col: str,
              levels: Sequence | None = None, n: str = "n") -> DataFrame:
     """Two-way counts over observed levels, zeros included; null levels are dropped.
@@ -61,13 +48,15 @@ def crosstab(df: DataFrame, rows: Sequence[str], col: str,
     Cells exist for each observed combination of ``rows`` times each level
     of ``col`` observed anywhere in the input; empty cells get 0.
     ``levels`` declares the candidate levels (unobserved ones are still left
-    out); without it the observed levels are read first, bounded by
-    ``MAX_LEVELS``.  One aggregation counts every level per row combination,
-    so the input is read once; the steps after it run on that small table.
+    out).  One aggregation counts the input; the steps after it run on that
+    small table, so there may be any number of levels.
     """
     rows = list(rows)
     if levels is None:
-        levels = observed_levels(df, col)
+        counts = count_by(df, [*rows, col], n)
+        # The result holds every pair of an observed row and an observed level.
+        cells = counts.select(*rows).distinct().crossJoin(counts.select(col).distinct())
+        return cells.join(counts, [*rows, col], "left").fillna(0, [n])
     base = df.where(keys_complete([*rows, col]))
     per_level = [F.count_if(F.col(col) == F.lit(v)).alias(f"_level{i}")
                  for i, v in enumerate(levels)]
@@ -116,4 +105,6 @@ def missing_values(left: DataFrame, lcol: str, right: DataFrame, rcol: str,
                    out: str | None = None) -> DataFrame:
     """Distinct ``left.lcol`` values absent from ``right.rcol`` (null-safe set difference)."""
     out = out or lcol
-    return left.select(F.col(lcol).alias(out)).subtract(right.select(F.col(rcol).alias(out)))
+    # Repeats go before the shuffle, so a frequent value is one row per task.
+    return left.select(F.col(lcol).alias(out)).distinct().subtract(
+        right.select(F.col(rcol).alias(out)).distinct())

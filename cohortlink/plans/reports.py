@@ -25,8 +25,8 @@ def counts_by_programme(outcomes: DataFrame) -> DataFrame:
 
     Runs on the uncollapsed outcome rows.
     """
-    prepared_programmes = keep_groups_with(outcomes, "programme", F.col("prepared"))
-    return count_by(applicants(prepared_programmes), ["programme", "prepared", "outcome"])
+    counts = count_by(outcomes, ["programme", "prepared", "outcome"])
+    return applicants(keep_groups_with(counts, "programme", F.col("prepared")))
 
 
 def counts_by_cohort(persons: DataFrame) -> DataFrame:

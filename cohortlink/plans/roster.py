@@ -42,13 +42,11 @@ def roster_summary(rows: DataFrame) -> DataFrame:
     stripped ``(name, cohort)``; a null name keeps its own row with null
     count and list.  Columns: ``name, cohort, n_courses, courses``.
     """
-    summary = course_lists(clean_roster_rows(rows), ["name", "cohort"])
-    named = F.col("name").isNotNull()
-    return summary.select(
-        upper_key("name").alias("name"), "cohort",
-        F.when(named, F.col("n_courses")).alias("n_courses"),
-        F.when(named, F.col("courses")).alias("courses"),
-    )
+    rows = clean_roster_rows(rows)
+    summary = course_lists(rows.where(F.col("name").isNotNull()), ["name", "cohort"]).select(
+        upper_key("name").alias("name"), "cohort", "n_courses", "courses")
+    nameless = rows.where(F.col("name").isNull()).select("name", "cohort").distinct()
+    return summary.unionByName(nameless, allowMissingColumns=True)
 
 
 def roster_summary_corrected(rows: DataFrame, fixes: DataFrame, cohort: str = DECISION_COHORT,

@@ -16,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlink.operators.joins import broadcast_if_small
-
 # First cell of a participant sheet's header row ("participant name").
 MARKER = "résztvevő neve"
 # Course column title in the sheets whose filler rows are removed ("course name").
@@ -86,6 +84,7 @@ def header_stats(grid: DataFrame, marker: str = MARKER, first_row: int = 2,
         F.min(F.when(is_marker, F.col("cells"))).alias("_lo"),
         F.max(F.when(is_marker, F.col("cells"))).alias("_hi"),
         F.count_if(is_marker).alias("n_marker_rows"),
+        F.min_by("cells", F.when(is_marker, F.col("row_no"))).alias("header"),
     )
     row_no = F.col("_first")
     if fail_on_conflict:
@@ -100,12 +99,13 @@ def header_stats(grid: DataFrame, marker: str = MARKER, first_row: int = 2,
                                    _sheet_label())),
         ).otherwise(row_no)
     return stats.select("workbook", "sheet", row_no.cast("long").alias("header_row_no"),
-                        F.col("_lo").alias("header"), "n_marker_rows")
+                        "header", "n_marker_rows")
 
 
 def promote_header(grid: DataFrame, marker: str = MARKER, first_row: int = 2) -> DataFrame:
     """The header row of each sheet that has one; conflicting headers fail."""
-    return header_stats(grid, marker, first_row).where(F.col("n_marker_rows") > 0)
+    # The row number carries the check, so a filter on it runs the check even for a count.
+    return header_stats(grid, marker, first_row).where(F.col("header_row_no").isNotNull())
 
 
 def skip_through_marker(grid: DataFrame, marker: str = MARKER, first_row: int = 2,
@@ -119,7 +119,7 @@ def skip_through_marker(grid: DataFrame, marker: str = MARKER, first_row: int =
     # Sheets without a marker stay in the lookup with a null header row, so
     # the row filter below evaluates (and raises) any header check; a filter
     # on the marker count here would be pushed below those checks.
-    headers = broadcast_if_small(headers.select("workbook", "sheet", "header_row_no", "header"))
+    headers = headers.select("workbook", "sheet", "header_row_no", "header")
     rows = grid.join(headers, ["workbook", "sheet"], "inner")
     return rows.where(F.col("row_no") > F.col("header_row_no")).drop("header_row_no")
 
@@ -179,13 +179,20 @@ def scan_positional(grid: DataFrame, names: Sequence[str] = ROSTER_CELLS,
 def scan_sheet(grid: DataFrame, sheet: str, names: Sequence[str] | None = None) -> DataFrame:
     """Rows of one named sheet of each workbook below row 1, which holds the column titles.
 
-    Without ``names`` the titles of the first workbook row 1 seen are used
-    as column names; the cells are addressed by position either way.
+    Each workbook's cells go by its own titles, in whatever order it has them;
+    a title that it lacks gives nulls, and a column without one is named by its
+    position (``column_3``).  ``names`` lists the titles to return.
+    Without it, all titles of all workbooks are returned, in the order of their
+    first position.
     """
     rows = grid.where(F.col("sheet") == F.lit(sheet))
+    titles = rows.where(F.col("row_no") == 1).groupBy("workbook").agg(F.min(F.transform(
+        "cells", lambda c, i: F.coalesce(c, F.concat(F.lit("column_"), i + 1)))).alias("titles"))
     if names is None:
-        titles = (rows.where(F.col("row_no") == 1).select("cells").limit(1).collect())
-        names = [t if t else f"column_{i + 1}" for i, t in enumerate(titles[0][0])] if titles else []
-    data = rows.where(F.col("row_no") > 1)
-    return data.select("cell_row_id", "workbook", "row_no",
-                       *[cell(i).alias(n) for i, n in enumerate(names)])
+        # One row per column title, not per data row.
+        seen = (titles.select(F.posexplode("titles").alias("place", "title"))
+                .groupBy("title").agg(F.min("place").alias("place")).orderBy("place", "title").collect())
+        names = [r["title"] for r in seen]
+    data = rows.where(F.col("row_no") > 1).join(titles, "workbook", "left")
+    return data.select("cell_row_id", "workbook", "row_no", *[
+        F.get("cells", (F.array_position("titles", F.lit(n)) - 1).cast("int")).alias(n) for n in names])

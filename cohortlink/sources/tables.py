@@ -24,7 +24,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing earlier output there."""
-    writer = df.write.mode("overwrite").format(fmt)
+    # Static: a rerun also removes partitions that it no longer has.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

@@ -16,11 +16,13 @@ filled ones are kept (with all-null cells), as spreadsheet readers show them.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -34,6 +36,13 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+# Parts of a number format that are not placeholders: quoted text, colours and escapes.
+_NOT_SHOWN = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
+# Cells count days from here.
+DAY_ZERO = dt.datetime(1899, 12, 30)
+# Texts that spreadsheets commonly hold for "no value".
+MISSING = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+           "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 # Characters XML cannot carry are stored as _xHHHH_ (their UTF-16 code).
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
@@ -94,7 +103,30 @@ def _sheet_parts(archive: zipfile.ZipFile) -> tuple[list[tuple[str, str]], str |
     return sheets, shared
 
 
-def _cell_value(c, strings: list[str]) -> str | None:
+def _date_styles(archive: zipfile.ZipFile) -> frozenset[str]:
+    """Numbers of the cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in archive.namelist():
+        return frozenset()
+    root = ElementTree.fromstring(archive.read("xl/styles.xml"))
+    # Built-in formats of dates and times, by the numbers that the file format gives them.
+    dated = {str(i) for i in (*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59))}
+    for fmt in root.iter(f"{_MAIN}numFmt"):
+        shown = _NOT_SHOWN.sub("", fmt.get("formatCode", ""))
+        if re.search("[ymdhs]", shown, re.IGNORECASE):
+            dated.add(fmt.get("numFmtId"))
+    styles = root.find(f"{_MAIN}cellXfs")
+    return frozenset(str(i) for i, xf in enumerate(styles if styles is not None else ())
+                     if xf.get("numFmtId") in dated)
+
+
+def _as_date(serial: str, first_day: dt.datetime) -> str:
+    """A day number as an ISO date, with the time if it has one."""
+    moment = first_day + dt.timedelta(seconds=round(float(serial) * 86_400))
+    return moment.date().isoformat() if moment.time() == dt.time() else moment.isoformat(" ")
+
+
+def _cell_value(c, strings: list[str], dates: frozenset[str] = frozenset(),
+                first_day: dt.datetime = DAY_ZERO) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
         node = c.find(f"{_MAIN}is")
@@ -106,10 +138,13 @@ def _cell_value(c, strings: list[str]) -> str | None:
         return strings[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text.strip() == "1" else "FALSE"
+    if kind == "n" and c.get("s") in dates:
+        return _as_date(v.text, first_day)
     return v.text
 
 
-def sheet_rows(data: bytes, strings: list[str]) -> list[tuple[int, list[str | None]]]:
+def sheet_rows(data: bytes, strings: list[str], dates: frozenset[str] = frozenset(),
+               first_day: dt.datetime = DAY_ZERO) -> list[tuple[int, list[str | None]]]:
     """``(row number, cells)`` of one sheet part, gaps filled with blank rows.
 
     Every row is padded to the sheet's width (its declared dimension or its
@@ -133,7 +168,7 @@ def sheet_rows(data: bytes, strings: list[str]) -> list[tuple[int, list[str | No
             ref = _CELL_REF.match(c.get("r", ""))
             col = _column_index(ref.group(1)) if ref else next_col
             next_col = col + 1
-            value = _cell_value(c, strings)
+            value = _cell_value(c, strings, dates, first_day)
             if value is not None:
                 cells[col] = value
         filled[row_no] = cells
@@ -148,11 +183,14 @@ def decode_workbook(name: str, data: bytes) -> Iterator[tuple[str, str, int, int
     """Grid rows ``(workbook, sheet, sheet_no, row_no, cells)`` of one XLSX file."""
     with zipfile.ZipFile(io.BytesIO(data)) as archive:
         sheets, shared = _sheet_parts(archive)
-        strings = _shared_strings(archive, shared)
+        strings, dates = _shared_strings(archive, shared), _date_styles(archive)
+        settings = ElementTree.fromstring(archive.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+        later = settings is not None and settings.get("date1904") in ("1", "true")
+        first_day = dt.datetime(1904, 1, 1) if later else DAY_ZERO
         for sheet_no, (sheet, part) in enumerate(sheets):
             if part not in archive.namelist():
                 continue
-            for row_no, cells in sheet_rows(archive.read(part), strings):
+            for row_no, cells in sheet_rows(archive.read(part), strings, dates, first_day):
                 yield name, sheet, sheet_no, row_no, cells
 
 
@@ -161,7 +199,10 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             name = posixpath.basename(str(path))
-            rows = list(decode_workbook(name, bytes(content)))
+            try:
+                rows = list(decode_workbook(name, bytes(content)))
+            except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ElementTree.ParseError):
+                rows = [(name, None, None, None, None)]
             if rows:
                 yield pd.DataFrame(rows, columns=columns)
 
@@ -170,7 +211,8 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """Grid rows of every sheet of every workbook in ``files`` (``path``, ``content``).
 
     ``files`` has the layout of Spark's ``binaryFile`` source; the workbook
-    name is the file name without its folder.
+    name is the file name without its folder.  Cells that show a date hold it
+    as ISO text.  A file that can't be opened gives one row with its name alone.
     """
     decoded = files.select("path", "content").mapInPandas(_decode_batches, _DECODED_SCHEMA)
     return decoded.select(
@@ -178,6 +220,11 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
         "workbook", "sheet", "sheet_no", "row_no", "cells")
 
 
+def missing_to_null(grid: DataFrame, tokens: Sequence[str] = MISSING) -> DataFrame:
+    """Cells that hold one of ``tokens`` become null."""
+    return grid.withColumn("cells", F.transform("cells", lambda c: F.when(~c.isin(*tokens), c)))
+
+
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Grid rows of every XLSX workbook below ``path`` (files matching ``glob``)."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)

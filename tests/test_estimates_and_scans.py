@@ -53,3 +53,10 @@ def test_scan_sheet_takes_titles_from_row_one_and_keeps_every_later_row(spark):
     expected = sorted([(i, w, n, *c) for i, w, s, _, n, c in grid
                        if s == "Intenzív 2022" and n > 1])
     assert rows_of(out) == expected
+
+
+def test_scan_sheet_follows_each_workbooks_titles(spark):
+    grid = spark.createDataFrame(
+        [(1, "a.xlsx", "S", 0, 1, ["name", "course"]), (2, "a.xlsx", "S", 0, 2, ["Ada", "Draw"]),
+         (3, "b.xlsx", "S", 0, 1, ["course", "name"]), (4, "b.xlsx", "S", 0, 2, ["Paint", "Bo"])], GRID_SCHEMA)
+    assert rows_of(sheets.scan_sheet(grid, "S"), "name", "course") == [("Ada", "Draw"), ("Bo", "Paint")]

@@ -142,8 +142,15 @@ def test_checks_tell_null_keys_from_duplicates(spark):
     assert (rec.expected, rec.actual) == (2, 2)
 
 
-def test_broadcast_if_small_only_marks_small_tables(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert "broadcast" in op.broadcast_if_small(small, 10)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in op.broadcast_if_small(big, 10)._jdf.queryExecution().analyzed().toString().lower()
+def test_crosstab_takes_any_number_of_levels(spark):
+    rows = spark.range(10_001).selectExpr("'x' AS k", "id AS level").union(spark.sql("SELECT 'y', 5L"))
+    cells = op.crosstab(rows, ["k"], "level")
+    assert cells.count() == 2 * 10_001 and cells.where("n = 0").count() == 10_000
+
+
+def test_lookups_follow_their_file(spark, tmp_path):
+    people = spark.createDataFrame([("a", "old")], "name string, place string")
+    for place in ("first", "second"):
+        spark.createDataFrame([("a", place)], "name string, place string").write.mode("overwrite").parquet(str(tmp_path / "fixes"))
+        fixed = op.override_by_key(people, spark.read.parquet(str(tmp_path / "fixes")), "name", "place")
+        assert fixed.first()["place"] == place

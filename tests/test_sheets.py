@@ -71,3 +71,14 @@ def test_scan_positional_names_cells_by_place(spark):
     got = rows_of(sheets.scan_positional(grid(spark, rows)), "row_no", "name", "birth_date")
     assert got == [(2, "Lekérdezve", None), (3, "résztvevő neve", "Születési idő"),
                    (4, "Ada", "2000.01.01.")]
+
+
+def test_first_header_decides_and_conflicts_fail_a_count(spark):
+    rows = [(1, "w", "S", 0, 2, ["résztvevő neve", "kurzus neve"]), (2, "w", "S", 0, 3, ["Ada", None]),
+            (3, "w", "S", 0, 4, ["résztvevő neve", "Kurzus neve"]), (4, "w", "S", 0, 5, ["Bo", "Draw"])]
+    grid = spark.createDataFrame(
+        rows, "cell_row_id long, workbook string, sheet string, sheet_no int, row_no long, cells array<string>")
+    kept = sheets.drop_filler_rows(sheets.skip_through_marker(grid))
+    assert sorted(r["cell_row_id"] for r in kept.collect()) == [3, 4]
+    with pytest.raises(Exception, match="conflicting header rows"):
+        sheets.promote_header(grid).count()

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from cohortlink import jobs
 from cohortlink.plans import roster
 from cohortlink.sources.sheets import roster_rows, sheets_of
 from cohortlink.sources.tables import read_table
@@ -45,3 +46,17 @@ def test_stream_catches_up_file_by_file_and_never_counts_twice(spark, data_dir,
     both = rows_of(run())
     assert both == rows_of(_batch_rate(spark, str(incoming), grid, fixes, aliases))
     assert rows_of(run()) == both
+
+
+def test_stream_job_sees_files_added_to_the_table(spark, data_dir, tmp_path):
+    odd, source = os.path.join(data_dir, "odd"), tmp_path / "tables"
+    (source / "decisions.parquet").mkdir(parents=True)
+    for name in ("roster_grid", "birthplace_fixes", "name_aliases"):
+        os.symlink(os.path.join(odd, f"{name}.parquet"), source / f"{name}.parquet")
+    table = pq.read_table(os.path.join(odd, "decisions.parquet"))
+    half = table.num_rows // 2
+    for part, rows in enumerate((table.slice(0, half), table.slice(half))):
+        pq.write_table(rows, source / "decisions.parquet" / f"part-{part}.parquet")
+        rate = rows_of(jobs.admission_rate_stream(spark, str(source)))
+        assert rate == rows_of(_batch_rate(spark, str(source / "decisions.parquet"), *(
+            read_table(spark, odd, name) for name in ("roster_grid", "birthplace_fixes", "name_aliases"))))

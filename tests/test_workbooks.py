@@ -96,3 +96,19 @@ def test_read_workbooks_from_a_folder(spark, tmp_path):
     grid = workbooks.read_workbooks(spark, str(folder))
     assert grid.count() == 6
     assert rows_of(grid.where("row_no = 3"), "cells") == [([" Ada  Lo ", "Drawing", None, "36526"],)]
+
+
+def test_date_cells_become_iso_text_and_damaged_files_are_named(spark):
+    styles = (f'<styleSheet {NS}><numFmts><numFmt numFmtId="164" formatCode="yyyy\\.mm\\.dd\\."/>'
+              '<numFmt numFmtId="165" formatCode="0.0 &quot;days&quot;"/></numFmts>'
+              '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
+    row = '<row r="1">' + "".join(f'<c s="{i}"><v>44805{".5" if i == 2 else ""}</v></c>' for i in range(4)) + "</row>"
+    buf = io.BytesIO(xlsx([("S", row)], []))
+    with zipfile.ZipFile(buf, "a") as z:
+        z.writestr("xl/styles.xml", styles)
+    good = buf.getvalue()
+    files = spark.createDataFrame([("a.xlsx", good), ("cut.xlsx", good[:200])], "path string, content binary")
+    assert rows_of(workbooks.decode_workbooks(files), "workbook", "sheet", "cells") == [
+        ("a.xlsx", "S", ["44805", "2022-09-01", "2022-09-01 12:00:00", "44805"]), ("cut.xlsx", None, None)]
+    grid = spark.createDataFrame([(["NA", "x", None, ""],)], "cells array<string>")
+    assert workbooks.missing_to_null(grid).first()["cells"] == [None, "x", None, None]
