@@ -13,6 +13,7 @@ import struct
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 HEAD, SIZE, CHECK = "<B?q", "<Q", "<I"
 HEAD_BYTES, SIZE_BYTES, CHECK_BYTES = map(struct.calcsize, (HEAD, SIZE, CHECK))
 # Distinct words whose ids a worker remembers (some 200 bytes each).
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_500_000
 # Bytes of ids that a reader hands over at once.
 READ_BYTES = 8 << 20
 INDEX_SCHEMA = "file string, offset long, doc_id long, first long, n_tokens long"
@@ -96,12 +97,18 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str, end_id: int) -> WordIds:
+    """One memory of words for all tasks of a Python worker; ids take 2 bytes where they fit."""
+    model = Tokenizer.from_str(tokenizer)
+    return WordIds(model, "H" if max(model.get_vocab_size(), end_id + 1) <= 1 << 16 else "I")
+
+
 def _write_records(folder: str, tokenizer: str, end_id: int):
     """Write each partition's documents to a file of its own; yield its part of the index."""
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = Tokenizer.from_str(tokenizer)
-        code = "H" if max(model.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
-        words, crc, end = WordIds(model, code), Crc32c(), array(code, [end_id]).tobytes()
+        words, crc = _word_ids(tokenizer, end_id), Crc32c()
+        end = array(words.code, [end_id]).tobytes()
         width = len(end)
         name = f"part-{TaskContext.get().partitionId():06d}.records"
         store, root = fs.FileSystem.from_uri(folder)
@@ -203,7 +210,8 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     32-bit integers.  A record that fails a checksum stops the job.
     """
     places = index.select("file", "offset", "start")
-    # As many tasks as files: each row here stands for a far larger read.
+    # As many tasks as files: each row here stands for a far larger read.  Dealt by a hash
+    # of the name, as Spark would drop a partitioning that the rows have and then merge tasks.
     files = max(1, places.select("file").distinct().count())
-    return (places.repartition(files, "file").sortWithinPartitions("file", "offset")
+    return (places.repartition(files, F.xxhash64("file")).sortWithinPartitions("file", "offset")
             .mapInPandas(_read_records(f"{folder}/data"), "doc_id long, start long, n_tokens long, ids binary"))
