@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows that one task numbers in sequence.
-SLICE_ROWS = 20_000
+SLICE_ROWS = 4_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
