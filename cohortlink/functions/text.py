@@ -70,3 +70,18 @@ def integer_label(c: Column | str) -> Column:
     Fractional inputs round half to even, as Python's ``'{:.0f}'`` does.
     """
     return F.bround(_col(c), 0).try_cast("long").cast("string")
+
+
+def calendar_date(c: Column | str) -> Column:
+    """The date of a text ``YYYY.MM.DD.`` or ``YYYY-MM-DD``, outer white space ignored.
+
+    Any other text, and a date that no calendar has, gives null.
+    """
+    text = strip(c)
+    dated = text.rlike(r"^(?!0000)[0-9]{4}(\.[0-9]{2}\.[0-9]{2}\.|-[0-9]{2}-[0-9]{2})$")
+    return F.when(dated, F.substring(F.translate(text, ".", "-"), 1, 10).try_cast("date"))
+
+
+def words(c: Column | str) -> Column:
+    """The parts of a text between runs of Unicode white space."""
+    return F.filter(F.split(_col(c), f"[{WHITESPACE}]+"), lambda word: word != "")

@@ -113,7 +113,12 @@ def drop_filler_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roster_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Named roster rows of the six participant sheets, tagged with cohort."""
-    return _roster(spark, source_dir).drop("sheet_order")
+    return _roster(spark, source_dir).drop("sheet_order", "birth_date")
+
+
+def roster_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roster names that go with several birth dates in one cohort."""
+    return audit.roster_name_conflicts(_roster(spark, source_dir))
 
 
 def scan_positional(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,6 +327,15 @@ def unmatched_registry_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                                          _clean_applications(spark, source_dir))
 
 
+def registry_birth_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications linked to an enrolment, from the registry or its workbooks, with another birth date."""
+    columns = ["print_name", "programme", "birth_date", "start_text"]
+    registry = read_table(spark, source_dir, "registry").select(*columns).union(
+        load_registry_workbooks(spark, source_dir).select(*columns))
+    return audit.birth_date_mismatches(
+        registry_path.link_registry(_clean_applications(spark, source_dir), registry, cut_lineage))
+
+
 def outcomes_from_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome per 2022/23 and 2023/24 person and programme."""
     return _registry_outcomes(spark, source_dir)
@@ -544,6 +558,26 @@ def programme_cohort_admission_rate(spark: SparkSession, source_dir: str) -> Dat
     return reports.programme_cohort_admission_rate(_outcomes(spark, source_dir))
 
 
+def adjusted_admission_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effect of preparation among applicants of the same programme and cohort."""
+    return reports.adjusted_admission_effect(_outcomes(spark, source_dir))
+
+
+def course_admission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applicants and admissions per preparatory course."""
+    return reports.course_admission_rate(_persons(spark, source_dir))
+
+
+def roster_repeat_participants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Participants of more than one cohort, with their outcome each time."""
+    return reports.repeat_participants(_outcomes(spark, source_dir))
+
+
+def alias_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applicant names that may be another form of a participant's who shows as not applied."""
+    return audit.alias_candidates(_outcomes(spark, source_dir), cut_lineage)
+
+
 def counts_by_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """People per number of course rows and outcome."""
     return reports.counts_by_course_load(_persons(spark, source_dir))
@@ -851,6 +885,45 @@ PROGRAMME_COHORT_ADMISSION_RATE_SQL = study_sql(
     "count(*) FILTER (WHERE outcome = 'admitted') / count(*) * 100.0 AS pct_admitted "
     "FROM outcomes_all WHERE outcome <> 'not_applied' AND programme IS NOT NULL "
     "AND cohort IS NOT NULL AND prepared IS NOT NULL GROUP BY programme, cohort, prepared")
+ROSTER_NAME_CONFLICTS_SQL = study_sql(
+    "SELECT name, cohort, count(DISTINCT born) AS n_birth_dates, count(*) AS n_rows FROM "
+    f"(SELECT upper({_STRIP.format('name')}) AS name, cohort, coalesce("
+    f"  try_strptime({_STRIP.format('birth_date')}, '%Y.%m.%d.'), "
+    f"  try_strptime({_STRIP.format('birth_date')}, '%Y-%m-%d')) AS born FROM roster_rows) "
+    "WHERE name IS NOT NULL GROUP BY name, cohort HAVING count(DISTINCT born) >= 2")
+ADJUSTED_ADMISSION_EFFECT_SQL = study_sql(
+    "SELECT coalesce(cohort, 'all') AS cohort, count(*) AS n_strata, sum(t)::BIGINT AS n, "
+    "sum(a * d / t) / nullif(sum(b * c / t), 0) AS odds_ratio, "
+    "100 * sum((a * (c + d) - c * (a + b)) / t) / sum((a + b) * (c + d) / t) AS pct_difference FROM ("
+    "  SELECT cohort, programme, count(*) AS t, count(*) FILTER (prepared AND outcome = 'admitted') AS a, "
+    "  count(*) FILTER (prepared AND outcome = 'rejected') AS b, "
+    "  count(*) FILTER (NOT prepared AND outcome = 'admitted') AS c, "
+    "  count(*) FILTER (NOT prepared AND outcome = 'rejected') AS d "
+    "  FROM outcomes_all WHERE outcome <> 'not_applied' AND programme IS NOT NULL "
+    "  GROUP BY cohort, programme HAVING bool_or(prepared) AND NOT bool_and(prepared)) "
+    "GROUP BY GROUPING SETS ((cohort), ()) HAVING count(*) > 0")
+COURSE_ADMISSION_RATE_SQL = study_sql(
+    "SELECT course, count(*) AS n, count(*) FILTER (outcome = 'admitted') AS n_admitted, "
+    "count(*) FILTER (outcome = 'admitted') / count(*) * 100.0 AS pct_admitted FROM ("
+    "  SELECT outcome, unnest(list_distinct(string_split(courses, '; '))) AS course "
+    "  FROM persons WHERE outcome <> 'not_applied') WHERE course <> '' GROUP BY course")
+ROSTER_REPEAT_PARTICIPANTS_SQL = study_sql(
+    "SELECT name, cohort, row_number() OVER (PARTITION BY name ORDER BY cohort) AS cohort_no, "
+    "count(*) OVER (PARTITION BY name) AS n_cohorts, CASE WHEN admitted THEN 'admitted' "
+    "WHEN rejected THEN 'rejected' ELSE 'not_applied' END AS outcome FROM ("
+    "  SELECT name, cohort, bool_or(outcome = 'admitted') AS admitted, bool_or(outcome = 'rejected') AS rejected "
+    "  FROM outcomes_all WHERE prepared AND name IS NOT NULL GROUP BY name, cohort) "
+    "QUALIFY count(*) OVER (PARTITION BY name) > 1")
+_NAME_WORDS = ("(SELECT DISTINCT cohort, name, outcome, prepared, list_filter(string_split("
+               "translate(name, (SELECT c FROM ws), repeat(' ', 29)), ' '), lambda w: w <> '') AS words "
+               "FROM outcomes_all)")
+ALIAS_CANDIDATES_SQL = study_sql(
+    "SELECT *, count(*) OVER (PARTITION BY cohort, name) AS n_options FROM ("
+    "  SELECT DISTINCT a.cohort, a.name, p.name AS new_name "
+    f"  FROM {_NAME_WORDS} a JOIN {_NAME_WORDS} p ON a.cohort = p.cohort AND a.words[1] = p.words[1] "
+    "  WHERE a.outcome <> 'not_applied' AND NOT a.prepared AND p.outcome = 'not_applied' "
+    "  AND len(a.words) >= 2 AND len(p.words) >= 2 "
+    "  AND (a.words[:len(p.words)] = p.words OR p.words[:len(a.words)] = a.words))")
 COUNTS_BY_COURSE_LOAD_SQL = study_sql(_count_sql("persons", "n_courses, outcome"))
 SHARE_BY_COURSE_LOAD_SQL = study_sql(_share_sql("persons", "n_courses"))
 COUNTS_BY_APPLICATION_LOAD_SQL = study_sql(_count_sql("applicant_persons", "n_programmes, outcome"))

@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlink.functions import strip
+from cohortlink.functions import ADMITTED, NOT_APPLIED, REJECTED, strip, upper_key
+from cohortlink.functions.text import calendar_date, words
 from cohortlink.operators import (
     ambiguous_groups, check_complete_keys, check_coverage, check_unique_key, count_by,
-    keys_complete, union_by_name,
+    group_size, keys_complete, union_by_name,
 )
 from cohortlink.plans.registry_path import (
-    APPLICATION_KEY, PERSON_KEY, STATE_FUNDED, registry_cohorts,
+    APPLICATION_KEY, PERSON_KEY, STATE_FUNDED, Cut, registry_cohorts,
 )
+from cohortlink.session import keep_plan
 
 REGISTRY_COHORTS = ("2022/23", "2023/24")
 
@@ -82,3 +84,57 @@ def unmatched_registry_rows(registry: DataFrame, clean_apps: DataFrame,
     return unmatched.select(
         "student_code", "name", "programme", "cohort",
         F.coalesce(F.col("print_name") != strip("print_name"), F.lit(False)).alias("padded"))
+
+
+def roster_name_conflicts(rows: DataFrame) -> DataFrame:
+    """Roster names with several birth dates in one cohort: probably different people.
+
+    ``rows`` are roster rows.  ``n_rows`` counts all rows of the name, those
+    without a readable date included.
+    """
+    named = rows.select(upper_key(strip("name")).alias("name"), "cohort", calendar_date("birth_date").alias("born"))
+    return (named.where(F.col("name").isNotNull()).groupBy("name", "cohort")
+            .agg(F.count_distinct("born").alias("n_birth_dates"), F.count(F.lit(1)).alias("n_rows"))
+            .where(F.col("n_birth_dates") >= 2))
+
+
+def birth_date_mismatches(linked: DataFrame) -> DataFrame:
+    """Linked applications whose registry row has another birth date.
+
+    Either the name belongs to two people or one of the dates is mistyped.
+    Rows where a date is missing or unreadable are left out.
+    """
+    dates = {c: calendar_date(c) for c in ("birth_date", "registry_birth_date")}
+    return linked.withColumns(dates).where(F.col("birth_date") != F.col("registry_birth_date"))
+
+
+def alias_candidates(outcomes: DataFrame, cut: Cut = keep_plan) -> DataFrame:
+    """Applicants who may be a participant that is listed as not applied.
+
+    Within a cohort, an unprepared applicant's name and a participant's name
+    pair up if the words of one are the first words of the other, or the same
+    words.  Both need two words.  ``n_options`` counts the participants that an
+    applicant's name pairs with; 1 is an unambiguous proposal.
+
+    Names are looked up by each of their beginnings, so no two names are
+    compared unless they share one.  ``cut`` is applied to the pairs, which are
+    read twice.
+    """
+    named = outcomes.select("cohort", "name", words("name").alias("words"), "outcome", "prepared").where(
+        F.size("words") >= 2)
+    applicants = named.where(F.col("outcome").isin(ADMITTED, REJECTED) & ~F.col("prepared"))
+    participants = named.where(F.col("outcome") == NOT_APPLIED)
+
+    def beginnings(names: DataFrame, column: str, left_out: int) -> DataFrame:
+        """Each name with its first two and more words, up to all but ``left_out``."""
+        lengths = F.filter(F.sequence(F.lit(2), F.size("words")), lambda n: n <= F.size("words") - left_out)
+        return names.select("cohort", F.col("name").alias(column), F.explode(
+            F.transform(lengths, lambda n: F.slice("words", 1, n))).alias("words")).distinct()
+
+    def whole(names: DataFrame, column: str) -> DataFrame:
+        return names.select("cohort", F.col("name").alias(column), "words").distinct()
+
+    shorter = beginnings(applicants, "name", 0).join(whole(participants, "new_name"), ["cohort", "words"])
+    longer = whole(applicants, "name").join(beginnings(participants, "new_name", 1), ["cohort", "words"])
+    pairs = cut(union_by_name(*[p.select("cohort", "name", "new_name") for p in (shorter, longer)]))
+    return group_size(pairs, ["cohort", "name"], "n_options")

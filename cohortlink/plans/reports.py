@@ -8,10 +8,10 @@ non-empty cells only; share reports are dense over the observed levels
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlink.functions import ADMITTED, NOT_APPLIED, OUTCOMES
+from cohortlink.functions import ADMITTED, NOT_APPLIED, OUTCOMES, REJECTED
 from cohortlink.operators import count_by, keep_groups_with, share_table
 
 
@@ -107,6 +107,55 @@ def programme_cohort_admission_rate(outcomes: DataFrame) -> DataFrame:
     return admission_rate_by(outcomes, ["programme", "cohort"])
 
 
+def adjusted_admission_effect(outcomes: DataFrame) -> DataFrame:
+    """How much better prepared applicants do than others of the same programme and cohort.
+
+    Each programme of a cohort that has both kinds is a stratum.  ``odds_ratio``
+    is the Mantel-Haenszel ratio over the strata, and ``pct_difference`` the
+    weighted difference of the admission shares in percentage points.  There is
+    a row for each cohort and one for ``all`` of them.
+    """
+    def cell(prepared: bool, outcome: str):
+        return F.count_if((F.col("prepared") == prepared) & (F.col("outcome") == outcome))
+
+    strata = (outcomes.where(F.col("outcome").isin(ADMITTED, REJECTED) & F.col("programme").isNotNull())
+              .groupBy("cohort", "programme")
+              .agg(cell(True, ADMITTED).alias("a"), cell(True, REJECTED).alias("b"),
+                   cell(False, ADMITTED).alias("c"), cell(False, REJECTED).alias("d"))
+              .where("a + b > 0 AND c + d > 0").withColumn("t", F.expr("a + b + c + d"))
+              .withColumn("cohort", F.explode(F.array("cohort", F.lit("all")))))
+    return strata.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("n_strata"), F.sum("t").alias("n"),
+        F.expr("try_divide(sum(a * d / t), sum(b * c / t))").alias("odds_ratio"),
+        F.expr("100 * sum((a * (c + d) - c * (a + b)) / t) / sum((a + b) * (c + d) / t)").alias("pct_difference"))
+
+
+def course_admission_rate(persons: DataFrame) -> DataFrame:
+    """Applicants and admissions per preparatory course, cohorts pooled.
+
+    A person counts once under each title of their course list.
+    """
+    titles = F.explode(F.array_distinct(F.split("courses", "; ")))
+    return (applicants(persons).select("outcome", titles.alias("course")).where("course != ''").groupBy("course")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") == ADMITTED).alias("n_admitted"))
+            .withColumn("pct_admitted", F.col("n_admitted") / F.col("n") * 100))
+
+
+def repeat_participants(outcomes: DataFrame) -> DataFrame:
+    """Participants of more than one cohort, with their best outcome in each.
+
+    ``cohort_no`` numbers a participant's cohorts in time order from 1.
+    """
+    best = F.min(F.array_position(F.array(*map(F.lit, OUTCOMES)), F.col("outcome")))
+    taken = (outcomes.where(F.col("prepared") & F.col("name").isNotNull()).groupBy("name", "cohort")
+             .agg(F.element_at(F.array(*map(F.lit, OUTCOMES)), best.cast("int")).alias("outcome")))
+    # A name has no more rows here than there are cohorts.
+    of_name = Window.partitionBy("name")
+    return (taken.withColumns({"cohort_no": F.row_number().over(of_name.orderBy("cohort")).cast("long"),
+                               "n_cohorts": F.count(F.lit(1)).over(of_name)})
+            .where("n_cohorts > 1").select("name", "cohort", "cohort_no", "n_cohorts", "outcome"))
+
+
 # Report name -> (function, whether it reads the collapsed person table).
 REPORTS = {
     "counts_by_programme": (counts_by_programme, False),

@@ -62,7 +62,7 @@ def roster_summary_corrected(rows: DataFrame, fixes: DataFrame, cohort: str = DE
     ``cut`` is applied to the corrected rows, which both the course lists
     and the birthplaces read.
     """
-    cleaned = cut(override_by_key(clean_roster_rows(rows), fixes, "name", "birthplace"))
+    cleaned = cut(override_by_key(clean_roster_rows(rows.drop("birth_date")), fixes, "name", "birthplace"))
     lists = course_lists(cleaned.where(F.col("name").isNotNull()), ["name"])
     places = cleaned.select("name", "birthplace").distinct()
     # A null name matches no course list, so its count and list stay null.

@@ -42,7 +42,8 @@ without_filler AS (
 
 roster_rows AS (
   SELECT w.cell_row_id, w.workbook, w.sheet, w.row_no, m.cohort,
-         w.cells[1] AS name, w.cells[2] AS course, w.cells[3] AS birthplace, m.sheet_order
+         w.cells[1] AS name, w.cells[2] AS course, w.cells[3] AS birthplace, w.cells[4] AS birth_date,
+         m.sheet_order
   FROM without_filler w JOIN sheet_map m ON m.sheet = w.sheet
 ),
 

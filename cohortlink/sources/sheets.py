@@ -149,7 +149,7 @@ def roster_rows(grid: DataFrame, sheets: Sequence[tuple[str, str]] = ROSTER_SHEE
     workbook and sheet.  Cell values are unchanged (not stripped).
 
     Columns: ``cell_row_id, workbook, sheet, row_no, cohort, name, course,
-    birthplace`` and ``sheet_order``, the sheet's place within its cohort,
+    birthplace, birth_date`` and ``sheet_order``, the sheet's place within its cohort,
     which with ``workbook`` and ``row_no`` gives the reading order.
     """
     cohort, order = _sheet_lookup(sheets)
@@ -160,7 +160,7 @@ def roster_rows(grid: DataFrame, sheets: Sequence[tuple[str, str]] = ROSTER_SHEE
     return rows.select(
         "cell_row_id", "workbook", "sheet", "row_no",
         cohort.alias("cohort"),
-        cell(0).alias("name"), cell(1).alias("course"), cell(2).alias("birthplace"),
+        *[cell(i).alias(n) for i, n in enumerate(ROSTER_CELLS)],
         order.alias("sheet_order"),
     )
 
