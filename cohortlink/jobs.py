@@ -457,7 +457,7 @@ def namesake_report(spark: SparkSession, source_dir: str) -> DataFrame:
     apps = registry_path.prefer_state_funded(
         registry_path.normalise_applications(read_table(spark, source_dir, "applications")))
     dec = decision_path.resolve_decisions(cut_lineage(decision_path.prefer_state_funded(
-        decision_path.normalise_decisions(read_table(spark, source_dir, "decisions")))), cut_lineage)
+        decision_path.normalise_decisions(read_table(spark, source_dir, "decisions")))))
     return audit.namesake_report(apps, dec)
 
 

@@ -15,7 +15,7 @@ from cohortlink.functions import (
     ENGLISH_SUFFIX, classify_outcome, presence_flag, remove_literal, strip_strings, upper_key,
 )
 from cohortlink.operators import (
-    group_size, keep_unambiguous, link_full, prefer_if_any, prefer_when_multiple, remap_key,
+    keep_unambiguous, link_full, prefer_when_multiple, remap_key,
 )
 from cohortlink.plans.registry_path import OUTCOME_COLUMNS, STATE_FUNDED, Cut
 from cohortlink.session import keep_plan
@@ -45,10 +45,17 @@ def prefer_state_funded(df: DataFrame) -> DataFrame:
     return prefer_when_multiple(df, ["name", "programme"], F.col("funding") == F.lit(STATE_FUNDED))
 
 
-def resolve_decisions(df: DataFrame, cut: Cut = keep_plan) -> DataFrame:
-    """Count programmes per applicant, then keep an admitted applicant's admissions only."""
-    counted = cut(group_size(df, ["applicant_id"], "n_programmes"))
-    return prefer_if_any(counted, ["applicant_id"], F.col("decision") == F.lit(ADMITTED_CODE))
+def resolve_decisions(df: DataFrame) -> DataFrame:
+    """Count programmes per applicant, then keep an admitted applicant's admissions only.
+
+    One aggregate gives both the count and whether the applicant was admitted.
+    Rows without an applicant id drop.
+    """
+    admitted = F.coalesce(F.col("decision") == F.lit(ADMITTED_CODE), F.lit(False))
+    applicants = df.groupBy("applicant_id").agg(
+        F.count(F.lit(1)).alias("n_programmes"), F.max(admitted).alias("_admitted"))
+    return df.join(applicants, "applicant_id").where(admitted | ~F.col("_admitted")).select(
+        *df.columns, "n_programmes")
 
 
 def clean_decisions(decisions: DataFrame, aliases: DataFrame,
@@ -58,12 +65,12 @@ def clean_decisions(decisions: DataFrame, aliases: DataFrame,
     The alias runs after the namesake filter and may create a new collision.
     Columns: ``cohort, name, applicant_id, programme, funding, decision, n_programmes``.
 
-    Four group rules run in a row and each reads its input twice, so
-    without cuts the plan would repeat the first rule sixteen times; ``cut``
+    Three group rules run in a row and each reads its input twice, so
+    without cuts the plan would repeat the first rule eight times; ``cut``
     is applied between the rules (see :func:`registry_path.clean_applications`).
     """
     funded = cut(prefer_state_funded(normalise_decisions(decisions, suffix)))
-    df = cut(resolve_decisions(funded, cut))
+    df = cut(resolve_decisions(funded))
     df = keep_unambiguous(df, ["name"], "applicant_id")
     df = remap_key(df, aliases, "name")
     return df.select("cohort", "name", "applicant_id", "programme", "funding", "decision",
