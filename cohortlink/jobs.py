@@ -2,8 +2,9 @@
 
 Every job reads the Parquet source tables it needs from ``source_dir``
 (``<source_dir>/<table>.parquet``) and returns a lazy DataFrame, except
-that jobs which store tables write them first (below
-:func:`cohortlink.session.output_root`) and return what they wrote.
+that jobs with intermediate tables or stored results run first, write what
+they return (below :func:`cohortlink.session.output_root`) and remove the
+intermediate tables.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortlink import functions as fn
 from cohortlink import operators as op
 from cohortlink.plans import audit, decision_path, outcomes, registry_path, reports, roster, study
-from cohortlink.session import cut_lineage, output_root
+from cohortlink.session import Scratch, cut_lineage, output_root, tidy
 from cohortlink.sources import sheets
 from cohortlink.sources.tables import read_table, read_written, table_path, write_table
 from cohortlink.sources.workbooks import decode_workbooks, missing_to_null
@@ -58,8 +59,7 @@ def _corrected(spark, source_dir):
 
 
 def _clean_applications(spark, source_dir):
-    return registry_path.clean_applications(read_table(spark, source_dir, "applications"),
-                                            cut=cut_lineage)
+    return registry_path.clean_applications(read_table(spark, source_dir, "applications"))
 
 
 def _clean_decisions(spark, source_dir):
@@ -78,8 +78,12 @@ def _decision_outcomes(spark, source_dir):
                                                  cut_lineage(_corrected(spark, source_dir)))
 
 
+def _outcome_table(spark, source_dir):
+    return study.outcome_table(sources(spark, source_dir), cut_lineage)
+
+
 def _outcomes(spark, source_dir):
-    return cut_lineage(study.outcome_table(sources(spark, source_dir), cut_lineage))
+    return cut_lineage(_outcome_table(spark, source_dir))
 
 
 def _persons(spark, source_dir):
@@ -143,21 +147,22 @@ def load_registry_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     position.  Files that can't be opened are listed in a table beside it.
     """
     root = _output(spark, source_dir)
-    grid = cut_lineage(scan_workbooks(spark, source_dir))
-    write_table(grid.where(F.col("sheet").isNull()).select(F.col("workbook").alias("file")),
-                f"{root}/unreadable_workbooks")
-    filled = grid.where((F.col("sheet_no") == 0) & (F.col("row_no") > 1)
-                        & F.exists("cells", lambda c: c.isNotNull()))
-    names = ("student_code", "print_name", "admission_id", "birth_date", "birthplace", "programme", "start_text")
-    rows = missing_to_null(filled).select(F.col("workbook").alias("file"), "row_no",
-                                          *[sheets.cell(i).alias(n) for i, n in enumerate(names)])
-    start = F.col("start_text")
-    # Numbers may be stored as 1234, 1234.0 or 1.234E3.
-    number = F.expr("coalesce(try_cast(admission_id AS bigint), try_cast(try_cast(admission_id AS double) AS bigint))")
-    rows = rows.withColumns({
-        "admission_id": number,
-        "cohort": F.when(start.isNull() | start.startswith("2022"), "2022/23").when(start.startswith("2023"), "2023/24")})
-    write_table(rows, f"{root}/registry_from_workbooks")
+    with Scratch(spark):
+        grid = cut_lineage(scan_workbooks(spark, source_dir))
+        write_table(grid.where(F.col("sheet").isNull()).select(F.col("workbook").alias("file")),
+                    f"{root}/unreadable_workbooks")
+        filled = grid.where((F.col("sheet_no") == 0) & (F.col("row_no") > 1)
+                            & F.exists("cells", lambda c: c.isNotNull()))
+        names = ("student_code", "print_name", "admission_id", "birth_date", "birthplace", "programme", "start_text")
+        rows = missing_to_null(filled).select(F.col("workbook").alias("file"), "row_no",
+                                              *[sheets.cell(i).alias(n) for i, n in enumerate(names)])
+        start = F.col("start_text")
+        # Numbers may be stored as 1234, 1234.0 or 1.234E3.
+        number = F.expr("coalesce(try_cast(admission_id AS bigint), try_cast(try_cast(admission_id AS double) AS bigint))")
+        rows = rows.withColumns({
+            "admission_id": number,
+            "cohort": F.when(start.isNull() | start.startswith("2022"), "2022/23").when(start.startswith("2023"), "2023/24")})
+        write_table(rows, f"{root}/registry_from_workbooks")
     return spark.read.parquet(f"{root}/registry_from_workbooks")
 
 
@@ -168,6 +173,7 @@ def roster_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _summary(spark, source_dir)
 
 
+@tidy
 def roster_summary_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """2024/25 participants with corrected birthplaces, one row per name and birthplace."""
     return _corrected(spark, source_dir)
@@ -181,6 +187,7 @@ def ordered_concat(spark: SparkSession, source_dir: str) -> DataFrame:
                              chunk=roster.ROSTER_CHUNK, out="courses")
 
 
+@tidy
 def attach_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Course count of the participant on every 2024/25 roster row."""
     rows = cut_lineage(_roster(spark, source_dir, DECISION_PATH)
@@ -204,11 +211,13 @@ def integer_label(spark: SparkSession, source_dir: str) -> DataFrame:
         "name", "cohort", "n_courses", fn.integer_label("n_courses").alias("label"))
 
 
+@tidy
 def check_unique_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit: one 2024/25 roster summary row per link name."""
     return op.check_unique_key(_corrected(spark, source_dir), ["name"], "roster_name_unique")
 
 
+@tidy
 def duplicate_link_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Link names occurring in several roster summary rows of one cohort."""
     return audit.duplicate_link_keys(_summary(spark, source_dir), _corrected(spark, source_dir))
@@ -302,6 +311,7 @@ def link_left(spark: SparkSession, source_dir: str) -> DataFrame:
         "student_code", "start_text")
 
 
+@tidy
 def link_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applications marked as enrolled; an enrolled applicant keeps only enrolled rows."""
     return registry_path.link_registry(_clean_applications(spark, source_dir),
@@ -327,6 +337,7 @@ def unmatched_registry_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                                          _clean_applications(spark, source_dir))
 
 
+@tidy
 def registry_birth_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applications linked to an enrolment, from the registry or its workbooks, with another birth date."""
     columns = ["print_name", "programme", "birth_date", "start_text"]
@@ -336,11 +347,13 @@ def registry_birth_date_mismatch(spark: SparkSession, source_dir: str) -> DataFr
         registry_path.link_registry(_clean_applications(spark, source_dir), registry, cut_lineage))
 
 
+@tidy
 def outcomes_from_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome per 2022/23 and 2023/24 person and programme."""
     return _registry_outcomes(spark, source_dir)
 
 
+@tidy
 def presence_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the registry-path outcome table per cohort and preparation flag."""
     rows = _registry_outcomes(spark, source_dir).withColumn(
@@ -407,11 +420,13 @@ def row_percent(spark: SparkSession, source_dir: str) -> DataFrame:
     return op.row_percent(counts, ["programme"])
 
 
+@tidy
 def clean_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """2024/25 decisions cleaned, counted, pruned, namesakes removed, aliases applied."""
     return _clean_decisions(spark, source_dir)
 
 
+@tidy
 def link_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decision names and roster participants of 2024/25, full outer joined on the name."""
     dec = read_table(spark, source_dir, "decisions").select(
@@ -420,11 +435,13 @@ def link_full(spark: SparkSession, source_dir: str) -> DataFrame:
     return op.link_full(dec, right, ["name"]).select("name", "applicant_id", "n_courses")
 
 
+@tidy
 def outcomes_from_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome per 2024/25 person and programme."""
     return _decision_outcomes(spark, source_dir)
 
 
+@tidy
 def check_counts_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit: 2024/25 outcome rows with an id against rows with a complete key."""
     return op.check_counts_reconcile(_decision_outcomes(spark, source_dir),
@@ -432,6 +449,7 @@ def check_counts_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
                                      "decision_ids_reconcile")
 
 
+@tidy
 def coalesce_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each link name of the 2024/25 outer join with the side(s) it came from."""
     left = _clean_decisions(spark, source_dir).select("name", F.lit(True).alias("_d"), F.lit(False).alias("_r"))
@@ -452,6 +470,7 @@ def union_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
         "submitted_at", "decided_at")
 
 
+@tidy
 def namesake_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names removed as namesakes on both cohort paths."""
     apps = registry_path.prefer_state_funded(
@@ -486,26 +505,31 @@ def approx_applicants_per_programme(spark: SparkSession, source_dir: str) -> Dat
 
 def outcomes_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """All cohorts' outcome rows, written partitioned by cohort and read back."""
-    return study.write_outcomes(spark, _outcomes(spark, source_dir),
-                                f"{_output(spark, source_dir)}/outcomes_all")
+    with Scratch(spark):
+        return study.write_outcomes(spark, _outcome_table(spark, source_dir),
+                                    f"{_output(spark, source_dir)}/outcomes_all")
 
 
 def persons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome rows with each rejected person once per cohort, written partitioned by cohort."""
-    return study.write_outcomes(spark, _persons(spark, source_dir), f"{_output(spark, source_dir)}/persons")
+    with Scratch(spark):
+        return study.write_outcomes(spark, _persons(spark, source_dir), f"{_output(spark, source_dir)}/persons")
 
 
+@tidy
 def keep_groups_with(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome rows of programmes with at least one prepared person."""
     rows = op.keep_groups_with(_outcomes(spark, source_dir), "programme", F.col("prepared"))
     return rows.select("cohort", "name", "applicant_id", "programme", "outcome", "prepared")
 
 
+@tidy
 def collapse_subset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person rows per cohort and outcome, each rejected person counted once."""
     return op.count_by(_persons(spark, source_dir), ["cohort", "outcome"])
 
 
+@tidy
 def melt(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome counts per preparation flag, from wide columns to long rows, zeros kept."""
     rows = _persons(spark, source_dir)
@@ -517,82 +541,98 @@ def melt(spark: SparkSession, source_dir: str) -> DataFrame:
         "prepared", "outcome", F.col("value").cast("long"))
 
 
+@tidy
 def order_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """People per cohort, preparation and outcome, with the outcome's place in report order."""
     return op.order_categories(reports.counts_by_cohort(_persons(spark, source_dir)), "outcome",
                                list(fn.OUTCOMES))
 
 
+@tidy
 def counts_by_programme(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applications per programme, preparation and outcome (programmes with a prepared person)."""
     return reports.counts_by_programme(_outcomes(spark, source_dir))
 
 
+@tidy
 def counts_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """People per cohort, preparation and outcome."""
     return reports.counts_by_cohort(_persons(spark, source_dir))
 
 
+@tidy
 def outcome_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome shares of prepared and unprepared people, not applied included."""
     return reports.outcome_share(_persons(spark, source_dir))
 
 
+@tidy
 def admission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admitted and rejected shares of prepared versus unprepared applicants, cohorts pooled."""
     return reports.admission_rate(_persons(spark, source_dir))
 
 
+@tidy
 def admission_rate_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admission shares of prepared and unprepared applicants per cohort."""
     return reports.admission_rate_by_cohort(_persons(spark, source_dir))
 
 
+@tidy
 def programme_admission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admission share per programme for prepared and unprepared applications."""
     return reports.programme_admission_rate(_outcomes(spark, source_dir))
 
 
+@tidy
 def programme_cohort_admission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admission share per programme and cohort for prepared and unprepared applications."""
     return reports.programme_cohort_admission_rate(_outcomes(spark, source_dir))
 
 
+@tidy
 def adjusted_admission_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Effect of preparation among applicants of the same programme and cohort."""
     return reports.adjusted_admission_effect(_outcomes(spark, source_dir))
 
 
+@tidy
 def course_admission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applicants and admissions per preparatory course."""
     return reports.course_admission_rate(_persons(spark, source_dir))
 
 
+@tidy
 def roster_repeat_participants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Participants of more than one cohort, with their outcome each time."""
     return reports.repeat_participants(_outcomes(spark, source_dir))
 
 
+@tidy
 def alias_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applicant names that may be another form of a participant's who shows as not applied."""
     return audit.alias_candidates(_outcomes(spark, source_dir), cut_lineage)
 
 
+@tidy
 def counts_by_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """People per number of course rows and outcome."""
     return reports.counts_by_course_load(_persons(spark, source_dir))
 
 
+@tidy
 def share_by_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome shares per number of course rows."""
     return reports.share_by_course_load(_persons(spark, source_dir))
 
 
+@tidy
 def counts_by_application_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applicants per number of programmes applied to and outcome."""
     return reports.counts_by_application_load(_persons(spark, source_dir))
 
 
+@tidy
 def share_by_application_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applicant outcome shares per number of programmes applied to."""
     return reports.share_by_application_load(_persons(spark, source_dir))
@@ -601,8 +641,8 @@ def share_by_application_load(spark: SparkSession, source_dir: str) -> DataFrame
 def write_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute outcomes once, write the eight reports, return their row counts."""
     root = _output(spark, source_dir)
-    outcome_rows = study.write_outcomes(spark, _outcomes(spark, source_dir),
-                                        f"{root}/outcomes_all")
+    with Scratch(spark):
+        outcome_rows = study.write_outcomes(spark, _outcome_table(spark, source_dir), f"{root}/outcomes_all")
     person_rows = study.write_outcomes(spark, outcomes.persons(outcome_rows), f"{root}/persons")
     return study.write_reports(spark, outcome_rows, person_rows, f"{root}/reports")
 
@@ -610,17 +650,24 @@ def write_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaning checks of both cohort paths, written as one audit table."""
     src = sources(spark, source_dir)
-    t = study.cohort_tables(src, cut_lineage)
-    table = audit.quality_audit(t.summary, t.corrected, t.clean_applications, src.registry,
-                                outcomes.outcomes_all(t.registry_outcomes, t.decision_outcomes))
     path = f"{_output(spark, source_dir)}/quality_audit"
-    write_table(table, path)
+    with Scratch(spark):
+        t = study.cohort_tables(src, cut_lineage)
+        write_table(audit.quality_audit(t.summary, t.corrected, t.clean_applications, src.registry,
+                                        outcomes.outcomes_all(t.registry_outcomes, t.decision_outcomes)), path)
     return read_written(spark, path, ["check", "expected", "actual", "passed"])
 
 
 def admission_study_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole study from the raw tables: outcomes, persons, reports and audit, written."""
-    return study.run_study(spark, sources(spark, source_dir), _output(spark, source_dir))
+    with Scratch(spark):
+        return study.run_study(spark, sources(spark, source_dir), _output(spark, source_dir))
+
+
+def _content_key(*tables: DataFrame) -> str:
+    """Short text that changes with the rows of ``tables``, whatever their order."""
+    sums = [t.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables]
+    return hashlib.sha1(repr([tuple(s) for s in sums]).encode()).hexdigest()[:12]
 
 
 def admission_rate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -629,16 +676,16 @@ def admission_rate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     The stream checkpoint, the landed rows and the result live together
     below the output folder, in a sub-folder per source folder, so a rerun
     resumes rather than counting rows twice, and the checkpoint can never
-    disagree with the rows it records.  Files that are added to the decisions
+    disagree with the rows it records.  A changed roster, correction or alias
+    starts afresh from all decisions.  Files that are added to the decisions
     table are picked up; a file rewritten under its old name is not.
     """
-    state = f"{_output(spark, source_dir)}/admission_rate_stream"
-    checkpoint = f"{state}/checkpoint"
+    static = [read_table(spark, source_dir, name) for name in ("roster_grid", "birthplace_fixes", "name_aliases")]
+    state = f"{_output(spark, source_dir)}/admission_rate_stream/{_content_key(*static)}"
+    # Written as a pattern, the path may be a folder or a single file.
+    decisions = table_path(source_dir, "{decisions}")
     return admission_stream.run_until_caught_up(
-        spark, table_path(source_dir, "decisions"), "*.parquet", state, checkpoint,
-        grid=_grid(spark, source_dir),
-        fixes=read_table(spark, source_dir, "birthplace_fixes"),
-        aliases=read_table(spark, source_dir, "name_aliases"))
+        spark, decisions, "*.parquet", state, f"{state}/checkpoint", *static)
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from cohortlink.operators.quality import (
     audit_row, check_complete_keys, check_counts_reconcile, check_coverage, check_unique_key,
 )
 from cohortlink.operators.reshape import (
-    count_by, count_distinct, crosstab, distinct_rows, distinct_values,
+    count_by, count_distinct, crosstab, distinct_rows, distinct_values, fill_cells,
     key_frequencies, melt, missing_values, order_categories, row_percent,
     share_table, union_by_name,
 )
@@ -25,6 +25,6 @@ __all__ = [
     "audit_row", "check_complete_keys", "check_counts_reconcile", "check_coverage",
     "check_unique_key",
     "count_by", "count_distinct", "crosstab", "distinct_rows", "distinct_values",
-    "key_frequencies", "melt", "missing_values", "order_categories",
+    "fill_cells", "key_frequencies", "melt", "missing_values", "order_categories",
     "row_percent", "share_table", "union_by_name",
 ]

@@ -53,10 +53,7 @@ def crosstab(df: DataFrame, rows: Sequence[str], col: str,
     """
     rows = list(rows)
     if levels is None:
-        counts = count_by(df, [*rows, col], n)
-        # The result holds every pair of an observed row and an observed level.
-        cells = counts.select(*rows).distinct().crossJoin(counts.select(col).distinct())
-        return cells.join(counts, [*rows, col], "left").fillna(0, [n])
+        return fill_cells(count_by(df, [*rows, col], n), rows, col, n)
     base = df.where(keys_complete([*rows, col]))
     per_level = [F.count_if(F.col(col) == F.lit(v)).alias(f"_level{i}")
                  for i, v in enumerate(levels)]
@@ -68,6 +65,12 @@ def crosstab(df: DataFrame, rows: Sequence[str], col: str,
     return long.withColumn("_seen", seen).where(F.col("_seen") > 0).drop("_seen")
 
 
+def fill_cells(counts: DataFrame, rows: Sequence[str], col: str, n: str = "n") -> DataFrame:
+    """Add a zero for every pair of an observed row and an observed level that ``counts`` lacks."""
+    cells = counts.select(*rows).distinct().crossJoin(counts.select(col).distinct())
+    return cells.join(counts, [*rows, col], "left").fillna(0, [n])
+
+
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str],
          var: str, value: str) -> DataFrame:
     """Wide to long: one row per id row and value column, zero cells kept."""

@@ -67,7 +67,7 @@ def clean_decisions(decisions: DataFrame, aliases: DataFrame,
 
     Three group rules run in a row and each reads its input twice, so
     without cuts the plan would repeat the first rule eight times; ``cut``
-    is applied between the rules (see :func:`registry_path.clean_applications`).
+    is applied between the rules.
     """
     funded = cut(prefer_state_funded(normalise_decisions(decisions, suffix)))
     df = cut(resolve_decisions(funded))

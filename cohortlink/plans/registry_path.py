@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlink.functions import (
@@ -18,7 +18,7 @@ from cohortlink.functions import (
     remove_literal, strip_strings, upper_key,
 )
 from cohortlink.operators import (
-    group_size, keep_unambiguous, link_full, prefer_if_any, prefer_when_multiple,
+    group_size, link_full, prefer_if_any, prefer_when_multiple,
 )
 from cohortlink.session import keep_plan
 
@@ -56,20 +56,28 @@ def prefer_state_funded(df: DataFrame, keys=APPLICATION_KEY) -> DataFrame:
     return prefer_when_multiple(df, list(keys), F.col("funding") == F.lit(STATE_FUNDED))
 
 
-def clean_applications(applications: DataFrame, suffix: str = ENGLISH_SUFFIX,
-                       cut: Cut = keep_plan) -> DataFrame:
+def clean_applications(applications: DataFrame, suffix: str = ENGLISH_SUFFIX) -> DataFrame:
     """Normalised applications with funding variants resolved and namesakes removed.
 
-    A name carrying two applicant ids within a cohort is ambiguous and both
-    persons drop (their roster entries later show as not applied).
+    A name carrying two applicant ids within a cohort, after
+    :func:`prefer_state_funded`, is ambiguous and both persons drop (their
+    roster entries later show as not applied).
 
-    Each group rule reads its input twice (rows and group aggregate), so
-    ``cut`` is applied between the two rules; with
-    :func:`cohortlink.session.cut_lineage` the second rule reads a stored
-    table instead of repeating the first rule in both of its branches.
+    Both rules are decided on one aggregate with a row per name, programme and
+    cohort, so the applications are shuffled once for it and once for the join back.
     """
-    df = cut(prefer_state_funded(normalise_applications(applications, suffix)))
-    return keep_unambiguous(df, list(PERSON_KEY), "applicant_id")
+    df = normalise_applications(applications, suffix)
+    funded = F.coalesce(F.col("funding") == F.lit(STATE_FUNDED), F.lit(False))
+    ids = F.col("applicant_id")
+    groups = df.where(F.col("cohort").isNotNull()).groupBy(*APPLICATION_KEY).agg(
+        (F.count(F.lit(1)) == 1).alias("_alone"), F.min(ids).alias("_only"),
+        F.min(F.when(funded, ids)).alias("_lo"), F.max(F.when(funded, ids)).alias("_hi"))
+    # A name has no more rows here than there are programmes.
+    of_name = Window.partitionBy(*PERSON_KEY)
+    lowest, highest = (F.when(F.col("_alone"), F.col("_only")).otherwise(F.col(c)) for c in ("_lo", "_hi"))
+    kept = (groups.withColumns({"_lo": F.min(lowest).over(of_name), "_hi": F.max(highest).over(of_name)})
+            .where("_lo = _hi").select(*APPLICATION_KEY, "_alone"))
+    return df.join(kept, list(APPLICATION_KEY)).where(F.col("_alone") | funded).select(*df.columns)
 
 
 def registry_cohorts(registry: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,11 +51,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     of repeating every step that produced ``df``, and reading the table back
     prunes columns and pushes filters into the scan.  Each call writes a new
     folder, so concurrent jobs never share one.
+
+    Inside a ``with Scratch(...)`` block the table belongs to that block and goes with it.
     """
-    spark = df.sparkSession
-    path = f"{output_root(spark)}/_lineage/{uuid.uuid4().hex}"
+    run = _open_run.get()
+    return run.cut(df) if run else _stored(df, f"{output_root(df.sparkSession)}/_lineage")
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to a new folder below ``folder`` and read back."""
+    path = f"{folder}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class Scratch:
@@ -61,30 +71,43 @@ class Scratch:
     ``cut`` writes a table and continues from its files, like ``cut_lineage``.
     Leaving the ``with`` block removes the folder, so nothing that is still to
     be read may depend on it: pass what the caller gets through ``keep``,
-    which writes outside that folder.
+    which writes outside that folder.  Where the caller is such a run itself,
+    the table then belongs to the caller's.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.root = f"{output_root(spark)}/_scratch/{uuid.uuid4().hex}"
-        self._tables = 0
 
     def __enter__(self) -> Scratch:
+        self.caller = _open_run.get()
+        _open_run.set(self)
         return self
 
     def __exit__(self, *_: object) -> None:
+        _open_run.set(self.caller)
         remove_folder(self.spark, self.root)
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Write ``df`` below the run's folder and read it back."""
-        path = f"{self.root}/{self._tables}"
-        self._tables += 1
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return _stored(df, self.root)
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write a result that outlives the run's folder and read it back."""
-        return cut_lineage(df)
+        return self.caller.cut(df) if self.caller else _stored(df, f"{output_root(self.spark)}/_lineage")
+
+
+# The run whose ``with`` block is being executed, in this thread.
+_open_run: ContextVar[Scratch | None] = ContextVar("open_run", default=None)
+
+
+def tidy(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``job`` with its result written, and the intermediate tables that it cut at removed."""
+    @wraps(job)
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        with Scratch(spark) as scratch:
+            return scratch.keep(job(spark, source_dir))
+    return run
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -7,8 +7,11 @@ import datetime as dt
 
 import pytest
 
-from cohortlink.plans import outcomes, reports, study
-from cohortlink.session import cut_lineage
+from cohortlink import jobs
+from cohortlink import operators as op
+from cohortlink.plans import audit, decision_path, outcomes, registry_path, reports, study
+from cohortlink.session import OUTPUT_DIR_KEY, cut_lineage
+from cohortlink.sources.tables import read_table
 
 from .conftest import rows_of
 from .grids import GRID_SCHEMA, sheet_rows
@@ -130,8 +133,74 @@ def test_study_run_writes_every_table(spark, sources, tmp_path):
     written = {r.table: r.rows for r in study.run_study(spark, sources, str(tmp_path)).collect()}
     assert written["outcomes_all"] == 12 and written["persons"] == 11
     assert written["admission_rate"] == 4 and written["quality_audit"] == 6
-    audit = {r.check: r.passed for r in spark.read.parquet(str(tmp_path / "quality_audit")).collect()}
+    checks = {r.check: r.passed for r in spark.read.parquet(str(tmp_path / "quality_audit")).collect()}
     # Glass is applied to but never enrolled in; participants without applications lack a programme
-    assert audit["programme_coverage"] is False and audit["outcomes_keys"] is False
+    assert checks["programme_coverage"] is False and checks["outcomes_keys"] is False
     again = {r.table: r.rows for r in study.run_study(spark, sources, str(tmp_path)).collect()}
     assert again == written
+
+
+def test_admission_rates_by_cohort_and_programme(tables):
+    out, persons = tables
+    assert _cells(reports.admission_rate_by_cohort(persons), ["cohort", "prepared"]) == {
+        ("2022/23", True, "admitted"): (1, 50.0), ("2022/23", True, "rejected"): (1, 50.0),
+        ("2022/23", False, "admitted"): (0, 0.0), ("2022/23", False, "rejected"): (1, 100.0),
+        ("2023/24", True, "admitted"): (1, 100.0), ("2023/24", True, "rejected"): (0, 0.0),
+        ("2023/24", False, "admitted"): (0, 0.0), ("2023/24", False, "rejected"): (1, 100.0),
+        ("2024/25", True, "admitted"): (1, 50.0), ("2024/25", True, "rejected"): (1, 50.0),
+        ("2024/25", False, "admitted"): (1, 50.0), ("2024/25", False, "rejected"): (1, 50.0)}
+    assert rows_of(reports.programme_admission_rate(out), "programme", "prepared", "n", "n_admitted") == [
+        ("Design", False, 2, 1), ("Design", True, 3, 2), ("Glass", False, 1, 0),
+        ("Photo", False, 1, 0), ("Photo", True, 3, 1)]
+    by_cohort = reports.programme_cohort_admission_rate(out)
+    assert rows_of(by_cohort, "programme", "cohort", "prepared", "n", "pct_admitted") == [
+        ("Design", "2022/23", True, 2, 50.0), ("Design", "2023/24", False, 1, 0.0),
+        ("Design", "2024/25", False, 1, 100.0), ("Design", "2024/25", True, 1, 100.0),
+        ("Glass", "2022/23", False, 1, 0.0), ("Photo", "2022/23", True, 1, 0.0),
+        ("Photo", "2023/24", True, 1, 100.0), ("Photo", "2024/25", False, 1, 0.0), ("Photo", "2024/25", True, 1, 0.0)]
+
+
+def test_records_that_cleaning_loses(spark, sources):
+    lost = audit.funding_losses(registry_path.normalise_applications(sources.applications),
+                                decision_path.normalise_decisions(sources.decisions))
+    assert rows_of(lost) == [("applications", "ELI", "Design", "2023/24", 2)]
+    enrolled = [("S1", "Ada", "Design", "2022.09.01."), ("S2", " Bo", "Photo", "2023.09.01."),
+                ("S3", "Zoe", "Design", None), ("S4", "Fay", "Design", "2021.09.01."), ("S5", None, "Design", "2022.")]
+    registry = spark.createDataFrame(enrolled, "student_code string, print_name string, programme string, start_text string")
+    assert rows_of(audit.unmatched_registry_rows(registry, registry_path.clean_applications(sources.applications))) == [
+        ("S2", " BO", "Photo", "2023/24", True), ("S3", "ZOE", "Design", "2022/23", False),
+        ("S5", None, "Design", "2022/23", False)]
+    names = [spark.createDataFrame(rows, "name string, cohort string") for rows in (
+        [("A", "c"), ("A", "d"), ("B", "c")], [("A", "c"), ("C", "e"), (None, "e"), (None, "e")])]
+    assert rows_of(audit.duplicate_link_keys(*names)) == [("A", "c", 2)]
+
+
+def test_joins_of_rows_and_summaries(spark):
+    rows = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B"), (4, None)], "id long, name string")
+    counts = spark.createDataFrame([("A", 2), ("C", 1)], "name string, n long")
+    assert rows_of(op.attach_summary(counts, rows, ["name"]), "id", "name", "n") == [
+        (1, "A", 2), (2, "A", 2), (3, "B", None), (4, None, None)]
+    students = spark.createDataFrame([("A", "x"), ("A", "y"), (None, "z")], "student string, code string")
+    assert rows_of(op.link_left(rows, students, ["name"], ["student"]), "id", "name", "code") == [
+        (1, "A", "x"), (1, "A", "y"), (2, "A", "x"), (2, "A", "y"), (3, "B", None), (4, None, None)]
+
+
+def test_application_rules_agree_with_one_after_the_other(spark, data_dir):
+    apps = read_table(spark, f"{data_dir}/odd", "applications")
+    funded = registry_path.prefer_state_funded(registry_path.normalise_applications(apps))
+    expected = op.keep_unambiguous(funded, ["name", "cohort"], "applicant_id").select(*apps.columns)
+    found = registry_path.clean_applications(apps)
+    assert found.count() > 0
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_a_job_leaves_nothing_but_its_result(spark, data_dir, tmp_path):
+    before = spark.conf.get(OUTPUT_DIR_KEY)
+    spark.conf.set(OUTPUT_DIR_KEY, str(tmp_path))
+    try:
+        assert jobs.link_registry(spark, f"{data_dir}/odd").count() > 0
+        jobs.outcomes_all(spark, f"{data_dir}/odd")
+    finally:
+        spark.conf.set(OUTPUT_DIR_KEY, before)
+    assert len(list((tmp_path / "_lineage").iterdir())) == 1
+    assert not list((tmp_path / "_scratch").iterdir())
