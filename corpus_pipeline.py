@@ -13,7 +13,7 @@ from cohortlink.llm.mixing import mixed_documents
 from cohortlink.llm.packing import pack_batches
 from cohortlink.llm.repeats import drop_repeats
 from cohortlink.llm.simhash import drop_near_duplicates
-from cohortlink.session import cut_lineage
+from cohortlink.session import Scratch
 from cohortlink.sources.tables import read_table
 
 
@@ -52,8 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``, each written and read again by the next."""
+    """All stages over the documents of ``folder``, each written and read again by the next.
+
+    Only the last stage's result stays in the shared folder.
+    """
     docs = read_table(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, folder))
-    return docs
+    with Scratch(spark) as pipeline:
+        for _, stage in STAGES:
+            with Scratch(spark) as scratch:
+                docs = scratch.keep(stage(spark, docs, folder))
+        return pipeline.keep(docs)

@@ -14,8 +14,9 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cohortlink.llm import chat, hosts, mixing, neighbours, packing, quality, repeats, simhash, sketches, tokens
-from cohortlink.session import output_root
+from cohortlink.session import OUTPUT_DIR_KEY, output_root
 
 # Names that the operations use inside; tables may have them too.
 CLASHING = ("lang", "print", "copies", "hash", "doc", "pick", "slot", "text_key", "n_bytes", "kept", "finish", "component")
@@ -278,3 +279,30 @@ def test_empty_tables_give_empty_results(spark, docs):
         assert operation(none).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert neighbours.nearest_vectors(vectors, F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_pipeline_keeps_columns_and_leaves_only_its_result(spark, docs, tmp_path, monkeypatch, empty):
+    table = docs.limit(0) if empty else docs
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(10, 1), (None, 0), (99, None)], "doc_id long, quality int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    seen = []
+
+    def watched(stage):
+        def run(spark, stage_docs, folder):
+            seen.append(stage_docs.columns)
+            return stage(spark, stage_docs, folder)
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    before = spark.conf.get(OUTPUT_DIR_KEY)
+    spark.conf.set(OUTPUT_DIR_KEY, str(tmp_path / "output"))
+    try:
+        batches = corpus_pipeline.run(spark, str(tmp_path))
+    finally:
+        spark.conf.set(OUTPUT_DIR_KEY, before)
+    assert seen == [docs.columns] * 5
+    assert (batches.count() == 0) == empty
+    assert len(list((tmp_path / "output" / "_lineage").iterdir())) == 1
+    assert not list((tmp_path / "output" / "_scratch").iterdir())
