@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlink.session import Scratch
+
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A host is blocked if its share of bad pages exceeds this even at the lower end of a
@@ -33,6 +35,11 @@ def path_of(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, URL, 2), F.lit(""))
 
 
+def shown_document(url: str) -> Column:
+    """Id of the document that a page shows: the number behind the language in its path, else null."""
+    return F.regexp_extract(path_of(url), "^/[a-z]+/([0-9]+)", 1).try_cast("long")
+
+
 def _last_labels(host: Column, n: int) -> Column:
     return F.substring_index(host, ".", -n)
 
@@ -63,7 +70,7 @@ def _shrunk(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
             .withColumn("mean", F.col("a") / (F.col("a") + F.col("b"))).drop("expected", "prior"))
 
 
-def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_reputation(pages: DataFrame, outcomes: DataFrame, scratch: Scratch) -> DataFrame:
     """The beta posterior of the share of bad pages of every host in ``pages``.
 
     ``pages`` has ``host``; ``outcomes`` has ``host`` and ``bad`` (true or false)
@@ -72,15 +79,16 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     labelled = outcomes.filter(F.col("bad").isNotNull() & (F.col("host") != "")).groupBy("host").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-    hosts = (pages.filter("host != ''").select("host").distinct().join(labelled, "host", "full")
-             .fillna(0, ["n", "bad"])
-             .withColumns({"domain": _last_labels(F.col("host"), 2), "suffix": _last_labels(F.col("host"), 1),
-                           "all": F.lit(1)}))
-    domains = hosts.groupBy("domain", "suffix", "all").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = domains.groupBy("suffix", "all").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    # Each level is read several times: for the level above, its prior and its own shares.
+    hosts = scratch.cut(pages.filter("host != ''").select("host").distinct().join(labelled, "host", "full")
+                        .fillna(0, ["n", "bad"])
+                        .withColumns({"domain": _last_labels(F.col("host"), 2), "suffix": _last_labels(F.col("host"), 1),
+                                      "all": F.lit(1)}))
+    domains = scratch.cut(hosts.groupBy("domain", "suffix", "all").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
+    suffixes = scratch.cut(domains.groupBy("suffix", "all").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
     everything = suffixes.groupBy("all").agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("mean"))
-    suffixes = _shrunk(suffixes, everything, "all")
-    domains = _shrunk(domains, suffixes, "suffix")
+    suffixes = scratch.cut(_shrunk(suffixes, everything, "all"))
+    domains = scratch.cut(_shrunk(domains, suffixes, "suffix"))
     a, b, mean = F.col("a"), F.col("b"), F.col("mean")
     bound = mean - QUANTILE * F.sqrt(mean * (1 - mean) / (a + b + 1))
     return _shrunk(hosts, domains, "domain").select("host", "n", "bad", "a", "b", "mean", bound.alias("least_bad"))
@@ -101,7 +109,10 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     allowed.  Repeated rows are each judged.  An empty table gives an empty one.
     """
     found = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-    reputation = host_reputation(found, outcomes.select(host_of("url").alias("host"), "bad")).select("host", "least_bad")
+    with Scratch(pages.sparkSession) as scratch:
+        # Written first, so that Spark can split the join for a host with very many pages.
+        reputation = scratch.keep(host_reputation(found, outcomes.select(host_of("url").alias("host"), "bad"), scratch)
+                                  .select("host", "least_bad"))
     rule = verdict = F.lit(None).cast("string")
     for host, path, decision in sorted(rules, key=lambda r: len(r[0] + r[1])):
         fits = ((F.col("host") == host) | F.endswith("host", F.lit(f".{host}"))) & F.startswith("path", F.lit(path))
