@@ -19,7 +19,7 @@ from cohortlink.llm.neighbours import nearest_vectors, scaled
 from cohortlink.llm.packing import pack_batches
 from cohortlink.llm.periodic import collapse_runs
 from cohortlink.llm.quality import quality_score, train_quality_model
-from cohortlink.llm.repeats import cut_repeats
+from cohortlink.llm.repeats import cut_repeats, readable
 from cohortlink.llm.simhash import near_duplicates
 from cohortlink.llm.tokens import read_token_records, token_index, write_token_records
 from cohortlink.llm.whitening import whiten
@@ -77,7 +77,7 @@ def drop_low_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame) ->
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once strings of 400 bytes that occur elsewhere are cut."""
     return cut_repeats(read_table(spark, folder, "documents"), length=400).select(
-        "doc_id", F.col("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), readable("kept").alias("text"))
 
 
 def batch_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ only through their first ``length`` bytes, in passes over ever smaller parts of
 them, and a group that has one member left is done.  What is still equal after
 the last pass is exactly a repeated string.
 
-The most significant digit is an *anchor*: of all ``ANCHOR_BYTES``-byte strings
+The most significant digit is an *anchor*: of all strings of a third of ``length``
 inside a window of ``length`` bytes, the one with the smallest hash.  Equal
 windows have equal anchors at equal places, and neighbouring windows mostly share
 theirs, so the first pass handles runs of windows instead of single bytes.  Later
@@ -20,10 +20,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortlink.session import Scratch
 
-ANCHOR_BYTES = 128
 # Windows of undecided runs that the second pass takes together; the third takes them singly.
 BLOCK_WINDOWS = 16
 # Bytes whose hashes a task holds at once (about ten 8-byte numbers for each).
@@ -81,10 +81,10 @@ def _runs(data: np.ndarray, ends: np.ndarray, length: int, anchors: _RollingHash
     Returns each run's first window, number of windows and anchor position, the
     hash of the anchor, and the hash of all that the run covers.
     """
-    sums = anchors.sums(data)
-    at = np.arange(len(data) - ANCHOR_BYTES + 1)
-    values = anchors.of(sums, at, at + ANCHOR_BYTES)
-    anchor = _sliding_argmin(values, length - ANCHOR_BYTES + 1)
+    sums, size = anchors.sums(data), -(-length // 3)
+    at = np.arange(len(data) - size + 1)
+    values = anchors.of(sums, at, at + size)
+    anchor = _sliding_argmin(values, length - size + 1)
     inside = np.ones(len(anchor), bool)
     for end in ends[:-1]:
         inside[max(0, end - length + 1):end] = False
@@ -141,19 +141,18 @@ def _settle(runs: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame,
     comes with several wholes, one run of each goes on to the next pass, where
     its windows meet those of the others.
     """
-    # Written first: Spark splits a frequent core only in a join of two plain shuffles.
+    # Aggregates are written first: Spark splits a frequent key only in a join of two plain shuffles.
     cores = scratch.cut(runs.groupBy("core").agg(
         F.count(F.lit(1)).alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
         .filter("n > 1").select("core", (F.col("a") == F.col("b")).alias("alike")))
     shared = scratch.cut(runs.join(cores, "core"))
     place = F.struct(*TEXT, "anchor", "low", "high")
-    kinds = scratch.cut(shared.filter("not alike").groupBy("core", "whole")
-                        .agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place")))
-    repeated = shared.filter("alike").unionByName(
-        shared.join(kinds.filter("n > 1"), ["core", "whole"], "left_semi"))
+    kinds = scratch.cut(shared.groupBy("core", "whole").agg(
+        F.count(F.lit(1)).alias("n"), F.first("alike").alias("alike"), F.min(place).alias("place")))
+    repeated = shared.join(kinds.filter("n > 1").select("core", "whole"), ["core", "whole"])
     spans = repeated.select(*TEXT, (F.col("anchor") - F.col("high")).alias("start"),
                             (F.col("anchor") - F.col("low") + length).alias("end"))
-    return spans, kinds.select(F.col("core").alias("parent"), "place.*")
+    return spans, kinds.filter("not alike").select(F.col("core").alias("parent"), "place.*")
 
 
 def _split(runs: DataFrame, windows: int, length: int) -> DataFrame:
@@ -235,20 +234,25 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     same text or another; strings don't run from one text into the next.  All are
     judged on the texts as given, so no occurrence is spared.
 
-    Returns the columns of ``docs`` with ``n_bytes``, ``n_removed``, ``n_spans``
-    (separate cuts) and ``kept``, the remaining bytes, replacing columns of those
-    names.  A cut may fall inside a character of several bytes.  Null counts as
-    empty; texts shorter than ``length`` stay whole; repeated rows and copies
-    lose all their text if it is long enough.  An empty table gives an empty one.
+    Returns the columns of ``docs`` in the struct ``doc``, ``n_bytes``, ``n_removed``,
+    ``n_spans`` (separate cuts) and ``kept``, the remaining bytes.  A cut may fall
+    inside a character of several bytes.  Null counts as empty; texts shorter than
+    ``length`` stay whole; repeated rows and copies lose all their text if it is
+    long enough.  An empty table gives an empty one.
     """
-    own = [F.col(c) for c in docs.columns if c.lower() not in {"n_bytes", "n_removed", "n_spans", "kept"}]
     with Scratch(docs.sparkSession) as scratch:
         spans = scratch.keep(repeated_spans(docs, length, scratch).groupBy(*TEXT)
                              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    rows = _texts(docs.select(F.struct(*own).alias("doc"), "text")).drop("text")
+    rows = _texts(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")).drop("text")
     cut = F.pandas_udf(_cut, "n_removed long, n_spans long, kept binary")("bytes", "spans.start", "spans.end")
     return (rows.join(spans, TEXT, "left").select("doc", "n_bytes", cut.alias("cut"))
-            .select("doc.*", F.col("n_bytes").cast("long").alias("n_bytes"), "cut.*"))
+            .select("doc", F.col("n_bytes").cast("long").alias("n_bytes"), "cut.*"))
+
+
+@F.pandas_udf(StringType())
+def readable(kept: pd.Series) -> pd.Series:
+    """Bytes as text, without the rest of characters that a cut has split."""
+    return pd.Series([k.decode("utf-8", "ignore") for k in kept], dtype="object")
 
 
 def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -257,9 +261,5 @@ def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Characters that a cut splits are left out.  A null text becomes an empty one,
     and a text that was repeated as a whole stays as an empty row.
     """
-    @F.pandas_udf("string")
-    def readable(kept: pd.Series) -> pd.Series:
-        return pd.Series([k.decode("utf-8", "ignore") for k in kept], dtype="object")
-
     return cut_repeats(docs, length).select(
-        *[readable("kept").alias("text") if c == "text" else F.col(c) for c in docs.columns])
+        *[readable("kept").alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])

@@ -14,6 +14,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ HEAD, SIZE, CHECK = "<B?q", "<Q", "<I"
 HEAD_BYTES, SIZE_BYTES, CHECK_BYTES = map(struct.calcsize, (HEAD, SIZE, CHECK))
 # Distinct words whose ids a worker remembers (some 200 bytes each).
 KNOWN_WORDS = 1_500_000
+# Words that are encoded in one go.
+LEARNED_WORDS = 4096
 # Bytes of ids that a reader hands over at once.
 READ_BYTES = 8 << 20
 INDEX_SCHEMA = "file string, offset long, doc_id long, first long, n_tokens long"
@@ -75,26 +78,49 @@ class Crc32c:
         return struct.pack(CHECK, ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF)
 
 
-class WordIds(dict):
-    """Token ids of words, as bytes; a word is encoded when it is first asked for.
+class WordIds:
+    """Remembers the token ids of words, as bytes.  A text's new words are encoded in one go.
 
     Only for tokenizers that drop white space and never join tokens across it:
     the ids of a text are then those of its words, one after the other.
     """
 
     def __init__(self, tokenizer: Tokenizer, code: str) -> None:
-        super().__init__()
         self.tokenizer, self.code = tokenizer, code
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = array(self.code, self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+        self.known: dict[bytes, bytes] = {}
+        normalizer = tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.whole = [t.content.encode().lower() for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode ``words`` as one text and give each the ids of the tokens that start in it."""
+        written = b" ".join(words).decode()
+        encoded = self.tokenizer.encode(written, add_special_tokens=False)
+        ids = array(self.code, encoded.ids)
+        starts = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
+        lengths = map(len, words if written.isascii() else written.split(" "))
+        ends = np.cumsum(np.fromiter(lengths, np.int64, len(words)) + 1)
+        edges = (np.searchsorted(starts, ends) * ids.itemsize).tolist()
+        data = ids.tobytes()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, [0, *edges], edges)), strict=True))
 
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        data = (text or "").encode()
+        if self.lowers:
+            lower = data.lower()
+            # Control strings count as such only as they are written.
+            if not any(w in lower for w in self.whole):
+                data = lower
+        words = data.split()
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = set(words)
+        if new:
+            listed = list(new)
+            for at in range(0, len(listed), LEARNED_WORDS):
+                self._learn(listed[at:at + LEARNED_WORDS])
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -92,9 +92,27 @@ def test_repeats_match_a_count_of_all_strings(docs, chunk, monkeypatch):
                 cut[i + 1:i + 401] = True
         kept = bytes(b for b, c in zip(text, cut[1:], strict=False) if not c)
         expected[doc_id, len(text), int(cut.sum()), int((cut[1:] & ~cut[:-1]).sum()), hashlib.sha256(kept).hexdigest()] += 1
-    found = repeats.cut_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
+    found = repeats.cut_repeats(docs).select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
     assert Counter(map(tuple, found.collect())) == expected
-    assert repeats.drop_repeats(docs).columns == docs.columns
+    rest = repeats.drop_repeats(docs)
+    assert rest.columns == docs.columns
+    others = [c for c in docs.columns if c != "text"]
+    assert Counter(map(tuple, rest.select(others).collect())) == Counter(map(tuple, docs.select(others).collect()))
+
+
+@pytest.mark.parametrize("length", [30, 240])
+def test_repeats_of_any_length(docs, length):
+    rows = [(r["text"] or "").encode() for r in docs.filter("doc_id < 20").collect()]
+    seen = Counter(t[i:i + length] for t in rows for i in range(len(t) - length + 1))
+    removed = []
+    for text in rows:
+        cut = np.zeros(len(text), bool)
+        for i in range(len(text) - length + 1):
+            if seen[text[i:i + length]] > 1:
+                cut[i:i + length] = True
+        removed.append(int(cut.sum()))
+    found = repeats.cut_repeats(docs.filter("doc_id < 20"), length).select("n_removed").collect()
+    assert sorted(r[0] for r in found) == sorted(removed)
 
 
 def test_quality_scores_unseen_texts(spark):
@@ -182,6 +200,21 @@ def test_batches_hold_every_token_once(docs):
     assert all(sorted(s) == list(range(len(s))) and len(s) * b <= 2000 for (b, _), s in slots.items())
 
 
+def test_sequences_hold_whole_texts_and_copies_lie_apart(spark, docs):
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(7000, " a  b\tc\n" * 90 + "\n")] * 3, "doc_id long, text string"))
+    found = packing.packed_texts(table, max_length=100, buckets=3, batch_tokens=300).collect()
+    sequences, batches = defaultdict(dict), defaultdict(list)
+    for r in found:
+        assert len((r["text"] or "").encode().split()) == r["n_tokens"]
+        sequences[r["doc_id"]][r["start"]] = r["text"]
+        batches[r["doc_id"], r["start"]].append((r["bucket_length"], r["batch"]))
+    assert all("".join(t or "" for _, t in sorted(sequences[d].items())) == (text or "")
+               for d, text in table.filter("doc_id is not null").collect())
+    assert all(len(set(batches[7000, start])) == 3 for start in (0, 100, 200))
+    copies = packing.packed_texts(spark.createDataFrame([(1, "a b")] * 5000, "doc_id long, text string"))
+    assert copies.count() == 5000 and copies.agg(F.count_distinct("batch", "slot")).first()[0] == 5000
+
+
 def test_sketches_estimate_shared_shingles(spark):
     rng = random.Random(8)
     long = words(rng, 3000).split()
