@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlink.llm.jobs import drop_low_quality
 from cohortlink.llm.mixing import mixed_documents
-from cohortlink.llm.packing import pack_batches
+from cohortlink.llm.packing import packed_texts
 from cohortlink.llm.repeats import drop_repeats
 from cohortlink.llm.simhash import drop_near_duplicates
 from cohortlink.session import Scratch
@@ -27,9 +27,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     return drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
+# In UTF-8, a passage of 50 words rarely has fewer bytes than this.
+PASSAGE_BYTES = 240
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur more than once."""
-    return drop_repeats(docs, length=400)
+    return drop_repeats(docs, length=PASSAGE_BYTES)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +42,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training batch of every document."""
-    return pack_batches(docs)
+    """The texts in sequences, each with its training batch."""
+    return packed_texts(docs)
 
 
 STAGES = [
