@@ -10,7 +10,6 @@ intermediate tables.
 from __future__ import annotations
 
 import hashlib
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from cohortlink.session import Scratch, cut_lineage, output_root, tidy
 from cohortlink.sources import sheets
 from cohortlink.sources.tables import read_table, read_written, table_path, write_table
 from cohortlink.sources.workbooks import decode_workbooks, missing_to_null
-from cohortlink.streaming import admission_stream
+from cohortlink.streaming import admission_stream, running_reports
 
 REGISTRY_PATH = study.REGISTRY_PATH_COHORTS
 DECISION_PATH = study.DECISION_PATH_COHORTS
@@ -59,7 +58,7 @@ def _corrected(spark, source_dir):
 
 
 def _clean_applications(spark, source_dir):
-    return registry_path.clean_applications(read_table(spark, source_dir, "applications"))
+    return registry_path.clean_applications(read_table(spark, source_dir, "applications"), cut=cut_lineage)
 
 
 def _clean_decisions(spark, source_dir):
@@ -253,21 +252,24 @@ def first_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
     return op.first_per_group(apps, ["applicant_id"], ["submitted_at", "programme", "funding"])
 
 
+@tidy
 def prefer_when_multiple(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where a person applied several times to a programme, only the state-funded rows."""
     apps = _named_applications(spark, source_dir)
     kept = op.prefer_when_multiple(apps, ["name", "programme", "cohort"],
-                                   F.col("funding") == F.lit(registry_path.STATE_FUNDED))
+                                   F.col("funding") == F.lit(registry_path.STATE_FUNDED), cut_lineage)
     return kept.select("applicant_id", "cohort", "name", "programme", "funding", "submitted_at")
 
 
+@tidy
 def keep_unambiguous(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applications of names carrying exactly one applicant id in their cohort."""
     kept = op.keep_unambiguous(_named_applications(spark, source_dir), ["name", "cohort"],
-                               "applicant_id")
+                               "applicant_id", cut_lineage)
     return kept.select("applicant_id", "cohort", "name", "programme")
 
 
+@tidy
 def clean_applications(spark: SparkSession, source_dir: str) -> DataFrame:
     """2022/23 and 2023/24 applications normalised, funding resolved, namesakes removed."""
     return _clean_applications(spark, source_dir).select(
@@ -318,12 +320,14 @@ def link_registry(spark: SparkSession, source_dir: str) -> DataFrame:
                                        read_table(spark, source_dir, "registry"), cut_lineage)
 
 
+@tidy
 def missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Programmes applied to in 2022/23-2023/24 that the registry never lists."""
     return op.missing_values(_clean_applications(spark, source_dir), "programme",
                              read_table(spark, source_dir, "registry"), "programme")
 
 
+@tidy
 def check_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit: every programme applied to occurs in the registry."""
     return op.check_coverage(_clean_applications(spark, source_dir), "programme",
@@ -331,6 +335,7 @@ def check_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
                              "programme_coverage")
 
 
+@tidy
 def unmatched_registry_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registry enrolments no cleaned application matches, with padded names flagged."""
     return audit.unmatched_registry_rows(read_table(spark, source_dir, "registry"),
@@ -374,18 +379,20 @@ def count_by(spark: SparkSession, source_dir: str) -> DataFrame:
     return op.count_by(read_table(spark, source_dir, "decisions"), ["programme", "funding", "decision"])
 
 
+@tidy
 def group_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each decision row with the number of rows sharing its applicant id."""
     dec = read_table(spark, source_dir, "decisions").select("applicant_id", "programme", "decided_at")
-    return op.group_size(dec, ["applicant_id"], "n_rows")
+    return op.group_size(dec, ["applicant_id"], "n_rows", cut_lineage)
 
 
+@tidy
 def prefer_if_any(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per applicant id, only admitted decision rows when there are any."""
     dec = read_table(spark, source_dir, "decisions").select(
         "applicant_id", "name", "programme", "funding", "decision")
     return op.prefer_if_any(dec, ["applicant_id"],
-                            F.col("decision") == F.lit(decision_path.ADMITTED_CODE))
+                            F.col("decision") == F.lit(decision_path.ADMITTED_CODE), cut_lineage)
 
 
 def remove_literal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -614,6 +621,18 @@ def alias_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.alias_candidates(_outcomes(spark, source_dir), cut_lineage)
 
 
+@tidy
+def misspelt_name_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applicant names that are one typing error away from a participant's who shows as not applied."""
+    return audit.misspelt_name_candidates(_outcomes(spark, source_dir), cut_lineage)
+
+
+@tidy
+def admission_rate_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admission rates of prepared and unprepared applicants and their difference, with 95 % intervals."""
+    return reports.admission_rate_intervals(_persons(spark, source_dir))
+
+
 @tidy
 def counts_by_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """People per number of course rows and outcome."""
@@ -688,340 +707,13 @@ def admission_rate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, decisions, "*.parquet", state, f"{state}/checkpoint", *static)
 
 
-# ---------------------------------------------------------------------------
-# What each query returns, stated in SQL (DuckDB dialect) over the source
-# tables registered as views under their own names.  The tests compare every
-# job above with its statement here.
-
-_STUDY_VIEWS = files("cohortlink.plans").joinpath("study_views.sql").read_text(encoding="utf-8")
-
-
-def study_sql(select: str) -> str:
-    """``select`` preceded by the study's view chain as common table expressions."""
-    body = "\n".join(line for line in _STUDY_VIEWS.splitlines() if not line.startswith("--"))
-    return f"WITH {body.strip()}\n{select}"
-
-
-def _share_sql(source: str, dims: str, where: str = "TRUE", pct: bool = True) -> str:
-    """Dense outcome counts (and row shares) of ``source`` by ``dims``."""
-    names = [d.strip() for d in dims.split(",")]
-    rows = (f"(SELECT * FROM {source} WHERE ({where}) AND "
-            + " AND ".join(f"{d} IS NOT NULL" for d in names) + " AND outcome IS NOT NULL)")
-    on = " AND ".join(f"c.{d} = d.{d}" for d in names)
-    cells = (f"SELECT {', '.join('d.' + d for d in names)}, o.outcome, coalesce(c.n, 0)::BIGINT AS n "
-             f"FROM (SELECT DISTINCT {dims} FROM {rows}) d "
-             f"CROSS JOIN (SELECT DISTINCT outcome FROM {rows}) o "
-             f"LEFT JOIN (SELECT {dims}, outcome, count(*) AS n FROM {rows} GROUP BY ALL) c "
-             f"ON {on} AND c.outcome = o.outcome")
-    if not pct:
-        return f"SELECT {dims}, outcome, n AS value FROM ({cells})"
-    return f"SELECT *, n / sum(n) OVER (PARTITION BY {dims}) * 100.0 AS pct FROM ({cells})"
-
-
-def _count_sql(source: str, dims: str, where: str = "TRUE") -> str:
-    not_null = " AND ".join(f"{d.strip()} IS NOT NULL" for d in dims.split(","))
-    return (f"SELECT {dims}, count(*) AS n FROM {source} "
-            f"WHERE ({where}) AND {not_null} GROUP BY ALL")
-
-
-_STRIP = "trim({}, (SELECT c FROM ws))"
-
-ROSTER_ROWS_SQL = study_sql(
-    "SELECT cell_row_id, workbook, sheet, row_no, cohort, name, course, birthplace FROM roster_rows")
-PROMOTE_HEADER_SQL = study_sql(
-    "SELECT workbook, sheet, header_row_no, header, n_marker_rows FROM headers")
-SKIP_THROUGH_MARKER_SQL = study_sql(
-    "SELECT cell_row_id, workbook, sheet, row_no, cells FROM below_header")
-DROP_FILLER_ROWS_SQL = study_sql(
-    "SELECT cell_row_id, workbook, sheet, row_no, cells[1] AS name, cells[2] AS course, "
-    "cells[3] AS birthplace FROM without_filler")
-SCAN_POSITIONAL_SQL = study_sql(
-    "SELECT cell_row_id, workbook, row_no, cells[1] AS name, cells[2] AS course, "
-    "cells[3] AS birthplace, cells[4] AS birth_date FROM roster_grid "
-    "WHERE sheet_no = 0 AND row_no > 1")
-ROSTER_SUMMARY_SQL = study_sql("SELECT name, cohort, n_courses, courses FROM roster_summary")
-ROSTER_SUMMARY_CORRECTED_SQL = study_sql(
-    "SELECT name, birthplace, n_courses, courses, cohort FROM roster_summary_corrected")
-ORDERED_CONCAT_SQL = study_sql(
-    "SELECT name, cohort, string_agg(course, '; ' ORDER BY sheet_order, workbook, row_no) AS courses "
-    f"FROM (SELECT * REPLACE ({_STRIP.format('name')} AS name) FROM roster_rows) "
-    "WHERE name IS NOT NULL GROUP BY name, cohort")
-ATTACH_SUMMARY_SQL = study_sql(
-    "SELECT r.cell_row_id, r.name, r.course, s.n_courses "
-    f"FROM (SELECT cell_row_id, {_STRIP.format('name')} AS name, course FROM roster_rows "
-    "      WHERE cohort = '2024/25') r "
-    "LEFT JOIN (SELECT name, count(*) AS n_courses FROM "
-    f"  (SELECT {_STRIP.format('name')} AS name FROM roster_rows WHERE cohort = '2024/25') "
-    "  WHERE name IS NOT NULL GROUP BY name) s ON s.name = r.name")
-OVERRIDE_BY_KEY_SQL = study_sql(
-    "SELECT r.cell_row_id, r.name, CASE WHEN f.name IS NOT NULL THEN f.birthplace "
-    "ELSE r.birthplace END AS birthplace "
-    f"FROM (SELECT cell_row_id, {_STRIP.format('name')} AS name, birthplace FROM roster_rows "
-    "      WHERE cohort = '2024/25') r LEFT JOIN birthplace_fixes f ON f.name = r.name")
-INTEGER_LABEL_SQL = study_sql(
-    "SELECT name, cohort, n_courses, CAST(n_courses AS VARCHAR) AS label FROM roster_summary")
-CHECK_UNIQUE_KEY_SQL = study_sql(
-    "SELECT 'roster_name_unique' AS \"check\", count(*) AS expected, count(DISTINCT name) AS actual, "
-    "count(*) = count(DISTINCT name) AS passed FROM roster_summary_corrected")
-DUPLICATE_LINK_KEYS_SQL = study_sql(
-    "SELECT name, cohort, count(*) AS n_rows FROM "
-    "(SELECT name, cohort FROM roster_summary UNION ALL "
-    " SELECT name, cohort FROM roster_summary_corrected) "
-    "WHERE name IS NOT NULL AND cohort IS NOT NULL GROUP BY name, cohort HAVING count(*) >= 2")
-STRIP_STRINGS_SQL = study_sql(
-    f"SELECT applicant_id, {_STRIP.format('cohort')} AS cohort, {_STRIP.format('name')} AS name, "
-    f"{_STRIP.format('programme')} AS programme, {_STRIP.format('funding')} AS funding, "
-    f"{_STRIP.format('birth_date')} AS birth_date, {_STRIP.format('country')} AS country, "
-    f"{_STRIP.format('town')} AS town, submitted_at FROM applications")
-DISTINCT_VALUES_SQL = study_sql("SELECT DISTINCT programme FROM applications")
-COUNT_DISTINCT_SQL = study_sql(
-    "SELECT programme, cohort, count(DISTINCT applicant_id) AS n_applicants FROM applications "
-    "WHERE programme IS NOT NULL AND cohort IS NOT NULL GROUP BY programme, cohort")
-_NAMED_APPLICATIONS = (f"(SELECT * REPLACE (upper({_STRIP.format('name')}) AS name) "
-                       "FROM applications)")
-KEY_FREQUENCIES_SQL = study_sql(_count_sql(_NAMED_APPLICATIONS, "name, programme, cohort"))
-FIRST_PER_GROUP_SQL = study_sql(
-    "SELECT applicant_id, cohort, name, programme, funding, birth_date, country, town, submitted_at "
-    "FROM (SELECT *, row_number() OVER (PARTITION BY applicant_id ORDER BY submitted_at NULLS FIRST, "
-    "  programme NULLS FIRST, funding NULLS FIRST, cohort NULLS FIRST, name NULLS FIRST, "
-    "  birth_date NULLS FIRST, country NULLS FIRST, town NULLS FIRST) AS rank_in_group "
-    "  FROM applications WHERE applicant_id IS NOT NULL) WHERE rank_in_group = 1")
-PREFER_WHEN_MULTIPLE_SQL = study_sql(
-    "SELECT applicant_id, cohort, name, programme, funding, submitted_at FROM "
-    "(SELECT *, count(*) OVER (PARTITION BY name, programme, cohort) AS group_rows "
-    f" FROM {_NAMED_APPLICATIONS} "
-    " WHERE name IS NOT NULL AND programme IS NOT NULL AND cohort IS NOT NULL) "
-    "WHERE group_rows = 1 OR funding = 'A'")
-KEEP_UNAMBIGUOUS_SQL = study_sql(
-    "SELECT a.applicant_id, a.cohort, a.name, a.programme "
-    f"FROM {_NAMED_APPLICATIONS} a JOIN (SELECT name, cohort FROM {_NAMED_APPLICATIONS} "
-    "  WHERE name IS NOT NULL AND cohort IS NOT NULL GROUP BY name, cohort "
-    "  HAVING count(DISTINCT applicant_id) = 1) k ON k.name = a.name AND k.cohort = a.cohort")
-CLEAN_APPLICATIONS_SQL = study_sql(
-    "SELECT applicant_id, cohort, name, programme, funding, birth_date, country, town, "
-    "submitted_at FROM clean_applications")
-UPPER_KEY_SQL = study_sql("SELECT student_code, upper(print_name) AS name FROM registry")
-LABEL_BY_PATTERN_SQL = study_sql(
-    "SELECT student_code, start_text, reg_cohort AS cohort FROM registry_cohorts")
-SENTINEL_TO_NULL_SQL = study_sql(
-    "SELECT nullif(student_code, 'nan') AS student_code, nullif(print_name, 'nan') AS print_name, "
-    "admission_id, nullif(birth_date, 'nan') AS birth_date, nullif(birthplace, 'nan') AS birthplace, "
-    "nullif(programme, 'nan') AS programme, nullif(start_text, 'nan') AS start_text FROM registry")
-CHECK_COMPLETE_KEYS_SQL = study_sql(
-    "SELECT 'registry_keys' AS \"check\", count(*) AS expected, "
-    "count(*) FILTER (WHERE print_name IS NOT NULL AND programme IS NOT NULL) AS actual, "
-    "count(*) = count(*) FILTER (WHERE print_name IS NOT NULL AND programme IS NOT NULL) AS passed "
-    "FROM registry")
-LINK_LEFT_SQL = study_sql(
-    "SELECT a.applicant_id, a.name, a.programme, a.birth_date, r.birth_date AS registry_birth_date, "
-    f"r.student_code, r.start_text FROM {_NAMED_APPLICATIONS} a LEFT JOIN registry r "
-    "ON upper(r.print_name) = a.name AND r.programme = a.programme")
-LINK_REGISTRY_SQL = study_sql(
-    "SELECT cohort, name, applicant_id, programme, birth_date, registry_birth_date, start_text "
-    "FROM link_registry")
-_MISSING_PROGRAMMES = ("(SELECT programme FROM clean_applications "
-                       "EXCEPT SELECT programme FROM registry)")
-MISSING_VALUES_SQL = study_sql(f"SELECT programme FROM {_MISSING_PROGRAMMES}")
-CHECK_COVERAGE_SQL = study_sql(
-    "SELECT 'programme_coverage' AS \"check\", 0::BIGINT AS expected, count(*) AS actual, "
-    f"count(*) = 0 AS passed FROM {_MISSING_PROGRAMMES}")
-UNMATCHED_REGISTRY_ROWS_SQL = study_sql(
-    "SELECT r.student_code, r.reg_name AS name, r.programme, r.reg_cohort AS cohort, "
-    f"coalesce(r.print_name <> {_STRIP.format('r.print_name')}, false) AS padded "
-    "FROM registry_cohorts r WHERE r.reg_cohort IN ('2022/23', '2023/24') AND NOT EXISTS ("
-    "  SELECT 1 FROM clean_applications a WHERE a.name = r.reg_name "
-    "  AND a.programme = r.programme AND a.cohort = r.reg_cohort)")
-OUTCOMES_FROM_REGISTRY_SQL = study_sql("SELECT * FROM outcomes_from_registry")
-PRESENCE_FLAG_SQL = study_sql(_count_sql("outcomes_from_registry", "cohort, prepared"))
-DISTINCT_ROWS_SQL = study_sql(
-    "SELECT DISTINCT applicant_id, name, programme, funding, decision FROM decisions")
-COUNT_BY_SQL = study_sql(_count_sql("decisions", "programme, funding, decision"))
-GROUP_SIZE_SQL = study_sql(
-    "SELECT applicant_id, programme, decided_at, CASE WHEN applicant_id IS NOT NULL "
-    "THEN count(*) OVER (PARTITION BY applicant_id) END AS n_rows FROM decisions")
-PREFER_IF_ANY_SQL = study_sql(
-    "SELECT applicant_id, name, programme, funding, decision FROM "
-    "(SELECT *, bool_or(coalesce(decision = 'I', false)) OVER (PARTITION BY applicant_id) AS any_hit "
-    " FROM decisions WHERE applicant_id IS NOT NULL) "
-    "WHERE coalesce(decision = 'I', false) OR NOT any_hit")
-REMOVE_LITERAL_SQL = study_sql(
-    "SELECT applicant_id, replace(programme, ' (angol nyelven)', '') AS programme FROM decisions")
-CLASSIFY_OUTCOME_SQL = study_sql(
-    "SELECT applicant_id, programme, decision, CASE WHEN applicant_id IS NULL THEN 'not_applied' "
-    "WHEN decision = 'I' THEN 'admitted' ELSE 'rejected' END AS outcome FROM decisions")
-REMAP_KEY_SQL = study_sql(
-    "SELECT d.applicant_id, d.programme, CASE WHEN a.name IS NOT NULL THEN a.new_name "
-    "ELSE d.name END AS name "
-    f"FROM (SELECT applicant_id, programme, upper({_STRIP.format('name')}) AS name FROM decisions) d "
-    "LEFT JOIN name_aliases a ON a.name = d.name")
-CROSSTAB_SQL = study_sql(
-    "SELECT f.funding, d.decision, count(x.funding)::BIGINT AS n "
-    "FROM (SELECT DISTINCT funding FROM decisions WHERE funding IS NOT NULL AND decision IS NOT NULL) f "
-    "CROSS JOIN (SELECT DISTINCT decision FROM decisions "
-    "            WHERE funding IS NOT NULL AND decision IS NOT NULL) d "
-    "LEFT JOIN decisions x ON x.funding = f.funding AND x.decision = d.decision "
-    "GROUP BY f.funding, d.decision")
-ROW_PERCENT_SQL = study_sql(
-    "SELECT programme, decision, n, n / sum(n) OVER (PARTITION BY programme) * 100.0 AS pct "
-    f"FROM ({_count_sql('decisions', 'programme, decision')})")
-CLEAN_DECISIONS_SQL = study_sql(
-    "SELECT cohort, name, applicant_id, programme, funding, decision, n_programmes "
-    "FROM clean_decisions")
-LINK_FULL_SQL = study_sql(
-    "SELECT coalesce(d.name, s.name) AS name, d.applicant_id, s.n_courses "
-    f"FROM (SELECT DISTINCT upper({_STRIP.format('name')}) AS name, applicant_id FROM decisions) d "
-    "FULL OUTER JOIN roster_summary_corrected s ON d.name = s.name")
-OUTCOMES_FROM_DECISIONS_SQL = study_sql("SELECT * FROM outcomes_from_decisions")
-CHECK_COUNTS_RECONCILE_SQL = study_sql(
-    "SELECT 'decision_ids_reconcile' AS \"check\", count(applicant_id) AS expected, "
-    "count(*) FILTER (WHERE name IS NOT NULL AND programme IS NOT NULL AND cohort IS NOT NULL) "
-    "AS actual, count(applicant_id) = count(*) FILTER (WHERE name IS NOT NULL AND programme IS NOT "
-    "NULL AND cohort IS NOT NULL) AS passed FROM outcomes_from_decisions")
-COALESCE_KEYS_SQL = study_sql(
-    "SELECT name, CASE WHEN bool_or(from_decisions) AND bool_or(from_roster) THEN 'both' "
-    "WHEN bool_or(from_decisions) THEN 'decisions' ELSE 'roster' END AS side "
-    "FROM decision_full GROUP BY name")
-UNION_BY_NAME_SQL = study_sql(
-    "SELECT applicant_id, cohort, name, programme, funding, NULL::VARCHAR AS decision, "
-    "submitted_at, NULL::TIMESTAMP AS decided_at FROM applications UNION ALL "
-    "SELECT applicant_id, '2024/25', name, programme, funding, decision, NULL::TIMESTAMP, "
-    "decided_at FROM decisions")
-NAMESAKE_REPORT_SQL = study_sql(
-    "SELECT name, cohort, count(DISTINCT applicant_id) AS n_ids, count(*) AS n_rows "
-    "FROM funded_applications GROUP BY name, cohort HAVING count(DISTINCT applicant_id) <> 1 "
-    "UNION ALL SELECT name, cohort, count(DISTINCT applicant_id), count(*) "
-    "FROM resolved_decisions GROUP BY name, cohort HAVING count(DISTINCT applicant_id) <> 1")
-FUNDING_LOSSES_SQL = study_sql(
-    "SELECT 'applications' AS source, name, programme, cohort, count(*) AS n_rows "
-    "FROM normalised_applications WHERE name IS NOT NULL AND programme IS NOT NULL "
-    "AND cohort IS NOT NULL GROUP BY name, programme, cohort "
-    "HAVING count(*) >= 2 AND count(*) FILTER (WHERE funding = 'A') = 0 "
-    "UNION ALL SELECT 'decisions', name, programme, cohort, count(*) "
-    "FROM normalised_decisions WHERE name IS NOT NULL AND programme IS NOT NULL "
-    "GROUP BY name, programme, cohort "
-    "HAVING count(*) >= 2 AND count(*) FILTER (WHERE funding = 'A') = 0")
-OUTCOMES_ALL_SQL = study_sql("SELECT * FROM outcomes_all")
-PERSONS_SQL = study_sql("SELECT * FROM persons")
-KEEP_GROUPS_WITH_SQL = study_sql(
-    "SELECT cohort, name, applicant_id, programme, outcome, prepared FROM outcomes_all "
-    "WHERE programme IN (SELECT programme FROM outcomes_all "
-    "                    WHERE prepared AND programme IS NOT NULL)")
-COLLAPSE_SUBSET_SQL = study_sql(_count_sql("persons", "cohort, outcome"))
-MELT_SQL = study_sql(_share_sql("persons", "prepared", pct=False))
-_COUNTS_BY_COHORT = _count_sql("persons", "cohort, prepared, outcome")
-ORDER_CATEGORIES_SQL = study_sql(
-    "SELECT *, CASE outcome WHEN 'admitted' THEN 1 WHEN 'rejected' THEN 2 "
-    f"WHEN 'not_applied' THEN 3 END::INTEGER AS pos FROM ({_COUNTS_BY_COHORT}) "
-    "WHERE outcome IN ('admitted', 'rejected', 'not_applied')")
-COUNTS_BY_PROGRAMME_SQL = study_sql(_count_sql(
-    "outcomes_all", "programme, prepared, outcome",
-    "outcome <> 'not_applied' AND programme IN (SELECT programme FROM outcomes_all "
-    "WHERE prepared AND programme IS NOT NULL)"))
-COUNTS_BY_COHORT_SQL = study_sql(_COUNTS_BY_COHORT)
-OUTCOME_SHARE_SQL = study_sql(_share_sql("persons", "prepared"))
-ADMISSION_RATE_SQL = study_sql(_share_sql("applicant_persons", "prepared"))
-ADMISSION_RATE_BY_COHORT_SQL = study_sql(_share_sql("applicant_persons", "cohort, prepared"))
-PROGRAMME_ADMISSION_RATE_SQL = study_sql(
-    "SELECT programme, prepared, count(*) AS n, count(*) FILTER (WHERE outcome = 'admitted') "
-    "AS n_admitted, count(*) FILTER (WHERE outcome = 'admitted') / count(*) * 100.0 AS pct_admitted "
-    "FROM outcomes_all WHERE outcome <> 'not_applied' AND programme IS NOT NULL "
-    "AND prepared IS NOT NULL GROUP BY programme, prepared")
-PROGRAMME_COHORT_ADMISSION_RATE_SQL = study_sql(
-    "SELECT programme, cohort, prepared, count(*) AS n, "
-    "count(*) FILTER (WHERE outcome = 'admitted') AS n_admitted, "
-    "count(*) FILTER (WHERE outcome = 'admitted') / count(*) * 100.0 AS pct_admitted "
-    "FROM outcomes_all WHERE outcome <> 'not_applied' AND programme IS NOT NULL "
-    "AND cohort IS NOT NULL AND prepared IS NOT NULL GROUP BY programme, cohort, prepared")
-ROSTER_NAME_CONFLICTS_SQL = study_sql(
-    "SELECT name, cohort, count(DISTINCT born) AS n_birth_dates, count(*) AS n_rows FROM "
-    f"(SELECT upper({_STRIP.format('name')}) AS name, cohort, coalesce("
-    f"  try_strptime({_STRIP.format('birth_date')}, '%Y.%m.%d.'), "
-    f"  try_strptime({_STRIP.format('birth_date')}, '%Y-%m-%d')) AS born FROM roster_rows) "
-    "WHERE name IS NOT NULL GROUP BY name, cohort HAVING count(DISTINCT born) >= 2")
-ADJUSTED_ADMISSION_EFFECT_SQL = study_sql(
-    "SELECT coalesce(cohort, 'all') AS cohort, count(*) AS n_strata, sum(t)::BIGINT AS n, "
-    "sum(a * d / t) / nullif(sum(b * c / t), 0) AS odds_ratio, "
-    "100 * sum((a * (c + d) - c * (a + b)) / t) / sum((a + b) * (c + d) / t) AS pct_difference FROM ("
-    "  SELECT cohort, programme, count(*) AS t, count(*) FILTER (prepared AND outcome = 'admitted') AS a, "
-    "  count(*) FILTER (prepared AND outcome = 'rejected') AS b, "
-    "  count(*) FILTER (NOT prepared AND outcome = 'admitted') AS c, "
-    "  count(*) FILTER (NOT prepared AND outcome = 'rejected') AS d "
-    "  FROM outcomes_all WHERE outcome <> 'not_applied' AND programme IS NOT NULL "
-    "  GROUP BY cohort, programme HAVING bool_or(prepared) AND NOT bool_and(prepared)) "
-    "GROUP BY GROUPING SETS ((cohort), ()) HAVING count(*) > 0")
-COURSE_ADMISSION_RATE_SQL = study_sql(
-    "SELECT course, count(*) AS n, count(*) FILTER (outcome = 'admitted') AS n_admitted, "
-    "count(*) FILTER (outcome = 'admitted') / count(*) * 100.0 AS pct_admitted FROM ("
-    "  SELECT outcome, unnest(list_distinct(string_split(courses, '; '))) AS course "
-    "  FROM persons WHERE outcome <> 'not_applied') WHERE course <> '' GROUP BY course")
-ROSTER_REPEAT_PARTICIPANTS_SQL = study_sql(
-    "SELECT name, cohort, row_number() OVER (PARTITION BY name ORDER BY cohort) AS cohort_no, "
-    "count(*) OVER (PARTITION BY name) AS n_cohorts, CASE WHEN admitted THEN 'admitted' "
-    "WHEN rejected THEN 'rejected' ELSE 'not_applied' END AS outcome FROM ("
-    "  SELECT name, cohort, bool_or(outcome = 'admitted') AS admitted, bool_or(outcome = 'rejected') AS rejected "
-    "  FROM outcomes_all WHERE prepared AND name IS NOT NULL GROUP BY name, cohort) "
-    "QUALIFY count(*) OVER (PARTITION BY name) > 1")
-_NAME_WORDS = ("(SELECT DISTINCT cohort, name, outcome, prepared, list_filter(string_split("
-               "translate(name, (SELECT c FROM ws), repeat(' ', 29)), ' '), lambda w: w <> '') AS words "
-               "FROM outcomes_all)")
-ALIAS_CANDIDATES_SQL = study_sql(
-    "SELECT *, count(*) OVER (PARTITION BY cohort, name) AS n_options FROM ("
-    "  SELECT DISTINCT a.cohort, a.name, p.name AS new_name "
-    f"  FROM {_NAME_WORDS} a JOIN {_NAME_WORDS} p ON a.cohort = p.cohort AND a.words[1] = p.words[1] "
-    "  WHERE a.outcome <> 'not_applied' AND NOT a.prepared AND p.outcome = 'not_applied' "
-    "  AND len(a.words) >= 2 AND len(p.words) >= 2 "
-    "  AND (a.words[:len(p.words)] = p.words OR p.words[:len(a.words)] = a.words))")
-COUNTS_BY_COURSE_LOAD_SQL = study_sql(_count_sql("persons", "n_courses, outcome"))
-SHARE_BY_COURSE_LOAD_SQL = study_sql(_share_sql("persons", "n_courses"))
-COUNTS_BY_APPLICATION_LOAD_SQL = study_sql(_count_sql("applicant_persons", "n_programmes, outcome"))
-SHARE_BY_APPLICATION_LOAD_SQL = study_sql(_share_sql("applicant_persons", "n_programmes"))
-ADMISSION_RATE_STREAM_SQL = study_sql(
-    _share_sql("applicant_persons", "prepared", "cohort = '2024/25'"))
-
-
-_REPORT_SELECTS = {
-    "counts_by_programme": _count_sql(
-        "outcomes_all", "programme, prepared, outcome",
-        "outcome <> 'not_applied' AND programme IN (SELECT programme FROM outcomes_all "
-        "WHERE prepared AND programme IS NOT NULL)"),
-    "counts_by_cohort": _COUNTS_BY_COHORT,
-    "outcome_share": _share_sql("persons", "prepared"),
-    "admission_rate": _share_sql("applicant_persons", "prepared"),
-    "counts_by_course_load": _count_sql("persons", "n_courses, outcome"),
-    "share_by_course_load": _share_sql("persons", "n_courses"),
-    "counts_by_application_load": _count_sql("applicant_persons", "n_programmes, outcome"),
-    "share_by_application_load": _share_sql("applicant_persons", "n_programmes"),
-}
-
-
-def _audit_sql(check: str, source: str, expected: str, actual: str) -> str:
-    return (f"SELECT '{check}' AS \"check\", ({expected})::BIGINT AS expected, "
-            f"({actual})::BIGINT AS actual, ({expected}) = ({actual}) AS passed FROM {source}")
-
-
-_AUDIT_SELECT = " UNION ALL ".join([
-    _audit_sql("roster_summary_names", "roster_summary", "count(*)",
-               "count(*) FILTER (WHERE name IS NOT NULL AND cohort IS NOT NULL)"),
-    _audit_sql("roster_summary_corrected_unique", "roster_summary_corrected", "count(*)",
-               "count(DISTINCT name)"),
-    _audit_sql("applications_keys", "clean_applications", "count(*)",
-               "count(*) FILTER (WHERE name IS NOT NULL AND programme IS NOT NULL "
-               "AND cohort IS NOT NULL)"),
-    _audit_sql("registry_keys", "registry", "count(*)",
-               "count(*) FILTER (WHERE print_name IS NOT NULL AND programme IS NOT NULL)"),
-    _audit_sql("programme_coverage", _MISSING_PROGRAMMES, "0", "count(*)"),
-    _audit_sql("outcomes_keys", "outcomes_all", "count(*)",
-               "count(*) FILTER (WHERE name IS NOT NULL AND programme IS NOT NULL "
-               "AND cohort IS NOT NULL)"),
-])
-QUALITY_AUDIT_SQL = study_sql(_AUDIT_SELECT)
-
-_REPORT_ROWS = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, count(*) AS rows FROM ({select})"
-    for name, select in _REPORT_SELECTS.items())
-WRITE_REPORTS_SQL = study_sql(_REPORT_ROWS)
-ADMISSION_STUDY_RUN_SQL = study_sql(
-    "SELECT 'outcomes_all' AS \"table\", count(*) AS rows FROM outcomes_all UNION ALL "
-    "SELECT 'persons', count(*) FROM persons UNION ALL "
-    f"SELECT report, rows FROM ({_REPORT_ROWS}) UNION ALL "
-    f"SELECT 'quality_audit', count(*) FROM ({_AUDIT_SELECT})")
+def late_decisions_per_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decisions per week and how many came late, kept current while decision rows stream in."""
+    return running_reports.late_decisions_per_week(
+        spark, table_path(source_dir, "{decisions}"), "*.parquet", f"{_output(spark, source_dir)}/late_decisions")
+
+
+def submission_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the applications of each programme came in, updated from new applications alone."""
+    return running_reports.submission_times(
+        spark, table_path(source_dir, "{applications}"), "*.parquet", f"{_output(spark, source_dir)}/submission_times")

@@ -2,8 +2,10 @@
 
 Each rule is an aggregate joined back to the rows rather than a window.
 The aggregate combines map-side, so a key holding a large share of the rows
-is reduced before the shuffle, and the join back can be split by adaptive
-skew-join handling; a window would put the whole group in one task.
+is reduced before the shuffle; a window would put the whole group in one task.
+The join back is split by adaptive skew-join handling if both of its sides are
+plain shuffles, which an aggregate isn't.  The rules therefore pass the aggregate
+through ``cut``: give :func:`cohortlink.session.cut_lineage` to write it first.
 
 Rows with a null key form no group: they get null annotations, or drop
 where the rule keeps or removes whole groups.
@@ -17,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlink.session import Cut, keep_plan
+
 # Number of partitions-worth of salt values that spread null-key rows.
 NULL_KEY_SPREAD = 1024
 
@@ -26,7 +30,8 @@ def keys_complete(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def group_size(df: DataFrame, keys: Sequence[str], out: str = "n_rows") -> DataFrame:
+def group_size(df: DataFrame, keys: Sequence[str], out: str = "n_rows",
+               cut: Cut = keep_plan) -> DataFrame:
     """Put the row count of its group on each row; null when a key is null.
 
     Rows with a null key can never match, so they join on a salt derived
@@ -36,15 +41,15 @@ def group_size(df: DataFrame, keys: Sequence[str], out: str = "n_rows") -> DataF
     """
     keys = list(keys)
     has_key = keys_complete(keys)
-    counts = (df.where(has_key).groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-              .withColumn("_salt", F.lit(0)))
+    counts = cut(df.where(has_key).groupBy(*keys).agg(F.count(F.lit(1)).alias(out))).withColumn("_salt", F.lit(0))
     salt = F.when(has_key, F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD)) + 1)
     joined = df.withColumn("_salt", salt.cast("int")).join(counts, [*keys, "_salt"], "left")
     return joined.select(*df.columns, out)
 
 
-def prefer_when_multiple(df: DataFrame, keys: Sequence[str], predicate: Column) -> DataFrame:
+def prefer_when_multiple(df: DataFrame, keys: Sequence[str], predicate: Column,
+                         cut: Cut = keep_plan) -> DataFrame:
     """A one-row group keeps its row; a larger group keeps only rows where ``predicate`` holds.
 
     This is not a deduplication: a larger group may keep none or several
@@ -52,25 +57,25 @@ def prefer_when_multiple(df: DataFrame, keys: Sequence[str], predicate: Column)
     """
     keys = list(keys)
     base = df.where(keys_complete(keys))
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows"))
+    counts = cut(base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows")))
     out = base.join(counts, keys, "inner")
     keep = (F.col("_group_rows") == 1) | F.coalesce(predicate, F.lit(False))
     return out.where(keep).select(*df.columns)
 
 
-def prefer_if_any(df: DataFrame, keys: Sequence[str], predicate: Column) -> DataFrame:
+def prefer_if_any(df: DataFrame, keys: Sequence[str], predicate: Column, cut: Cut = keep_plan) -> DataFrame:
     """Keep a group's rows where ``predicate`` holds if any does, else all its rows.
 
     A null predicate counts as false; rows with a null key drop.  Idempotent.
     """
     keys = list(keys)
     flagged = df.where(keys_complete(keys)).withColumn("_hit", F.coalesce(predicate, F.lit(False)))
-    any_hit = flagged.groupBy(*keys).agg(F.max("_hit").alias("_any_hit"))
+    any_hit = cut(flagged.groupBy(*keys).agg(F.max("_hit").alias("_any_hit")))
     out = flagged.join(any_hit, keys, "inner")
     return out.where(F.col("_hit") | ~F.col("_any_hit")).select(*df.columns)
 
 
-def keep_unambiguous(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+def keep_unambiguous(df: DataFrame, keys: Sequence[str], id_col: str, cut: Cut = keep_plan) -> DataFrame:
     """Keep groups carrying exactly one distinct non-null ``id_col``.
 
     Used on names: two ids under one name are namesakes and both drop, so
@@ -79,10 +84,10 @@ def keep_unambiguous(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFra
     """
     keys = list(keys)
     base = df.where(keys_complete(keys))
-    single = (base.groupBy(*keys)
-              .agg(F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
-              .where(F.col("_lo") == F.col("_hi"))
-              .select(*keys))
+    single = cut(base.groupBy(*keys)
+                 .agg(F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
+                 .where(F.col("_lo") == F.col("_hi"))
+                 .select(*keys))
     return base.join(single, keys, "left_semi")
 
 

@@ -108,6 +108,48 @@ def birth_date_mismatches(linked: DataFrame) -> DataFrame:
     return linked.withColumns(dates).where(F.col("birth_date") != F.col("registry_birth_date"))
 
 
+def _with_letters_left_out(names: DataFrame, column: str) -> DataFrame:
+    """Each name as ``rest``, whole and without each of its characters in turn.
+
+    ``place`` is the position of the character left out (0 for none) and ``letter`` the character.
+    """
+    text = F.array_join(words("name"), " ")
+    places = F.sequence(F.lit(0), F.length("text"))
+    shorter = F.transform(places, lambda i: F.struct(
+        F.when(i == 0, F.col("text")).otherwise(F.concat(F.substring("text", F.lit(1), i - 1), F.substring(
+            "text", i + 1, F.length("text")))).alias("rest"),
+        i.alias("place"), F.when(i > 0, F.substring("text", i, F.lit(1))).otherwise("").alias("letter")))
+    return (names.select("cohort", F.col("name").alias(column), text.alias("text")).distinct()
+            .select("cohort", column, F.col("text").alias(f"{column}_text"), F.inline(shorter))
+            .withColumnsRenamed({"place": f"{column}_place", "letter": f"{column}_letter"}))
+
+
+def misspelt_name_candidates(outcomes: DataFrame, cut: Cut = keep_plan) -> DataFrame:
+    """Applicants whose name is one typing error away from a participant's who is listed as not applied.
+
+    An error is a character missing, added or replaced, or two neighbours swapped;
+    white space around and between words doesn't count.  Pairs are of one cohort and
+    of unprepared applicants.  ``n_options`` counts the participants that an applicant's
+    name pairs with.
+
+    Names are indexed whole and with each character left out.  Two names one error
+    apart meet under such a key, and the characters left out tell which error it is,
+    so no other names are ever compared.  ``cut`` is applied to the pairs, which are read twice.
+    """
+    named = outcomes.where(F.col("name").isNotNull())
+    applicants = named.where(F.col("outcome").isin(ADMITTED, REJECTED) & ~F.col("prepared"))
+    participants = named.where(F.col("outcome") == NOT_APPLIED)
+    met = _with_letters_left_out(applicants, "name").join(
+        _with_letters_left_out(participants, "new_name"), ["cohort", "rest"])
+    a, b = F.col("name_place"), F.col("new_name_place")
+    added = (a == 0) != (b == 0)
+    replaced = (a == b) & (a > 0)
+    swapped = (F.abs(a - b) == 1) & (a > 0) & (b > 0) & (F.col("name_letter") == F.col("new_name_letter"))
+    pairs = cut(met.where((F.col("name_text") != F.col("new_name_text")) & (added | replaced | swapped))
+                .select("cohort", "name", "new_name").distinct())
+    return group_size(pairs, ["cohort", "name"], "n_options", cut)
+
+
 def alias_candidates(outcomes: DataFrame, cut: Cut = keep_plan) -> DataFrame:
     """Applicants who may be a participant that is listed as not applied.
 
@@ -137,4 +179,4 @@ def alias_candidates(outcomes: DataFrame, cut: Cut = keep_plan) -> DataFrame:
     shorter = beginnings(applicants, "name", 0).join(whole(participants, "new_name"), ["cohort", "words"])
     longer = whole(applicants, "name").join(beginnings(participants, "new_name", 1), ["cohort", "words"])
     pairs = cut(union_by_name(*[p.select("cohort", "name", "new_name") for p in (shorter, longer)]))
-    return group_size(pairs, ["cohort", "name"], "n_options")
+    return group_size(pairs, ["cohort", "name"], "n_options", cut)

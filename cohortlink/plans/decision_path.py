@@ -17,8 +17,8 @@ from cohortlink.functions import (
 from cohortlink.operators import (
     keep_unambiguous, link_full, prefer_when_multiple, remap_key,
 )
-from cohortlink.plans.registry_path import OUTCOME_COLUMNS, STATE_FUNDED, Cut
-from cohortlink.session import keep_plan
+from cohortlink.plans.registry_path import OUTCOME_COLUMNS, STATE_FUNDED
+from cohortlink.session import Cut, keep_plan
 
 DECISION_COHORT = "2024/25"
 # Decision code of an admission.
@@ -36,24 +36,24 @@ def normalise_decisions(decisions: DataFrame, suffix: str = ENGLISH_SUFFIX,
     return df.where(F.col("name").isNotNull() & F.col("programme").isNotNull())
 
 
-def prefer_state_funded(df: DataFrame) -> DataFrame:
+def prefer_state_funded(df: DataFrame, cut: Cut = keep_plan) -> DataFrame:
     """Within a name and programme keep only state-funded rows when there are several.
 
     This runs before decisions are read: a person refused a funded place
     but admitted to a self-funded one counts as rejected.
     """
-    return prefer_when_multiple(df, ["name", "programme"], F.col("funding") == F.lit(STATE_FUNDED))
+    return prefer_when_multiple(df, ["name", "programme"], F.col("funding") == F.lit(STATE_FUNDED), cut)
 
 
-def resolve_decisions(df: DataFrame) -> DataFrame:
+def resolve_decisions(df: DataFrame, cut: Cut = keep_plan) -> DataFrame:
     """Count programmes per applicant, then keep an admitted applicant's admissions only.
 
     One aggregate gives both the count and whether the applicant was admitted.
     Rows without an applicant id drop.
     """
     admitted = F.coalesce(F.col("decision") == F.lit(ADMITTED_CODE), F.lit(False))
-    applicants = df.groupBy("applicant_id").agg(
-        F.count(F.lit(1)).alias("n_programmes"), F.max(admitted).alias("_admitted"))
+    applicants = cut(df.groupBy("applicant_id").agg(
+        F.count(F.lit(1)).alias("n_programmes"), F.max(admitted).alias("_admitted")))
     return df.join(applicants, "applicant_id").where(admitted | ~F.col("_admitted")).select(
         *df.columns, "n_programmes")
 
@@ -67,11 +67,11 @@ def clean_decisions(decisions: DataFrame, aliases: DataFrame,
 
     Three group rules run in a row and each reads its input twice, so
     without cuts the plan would repeat the first rule eight times; ``cut``
-    is applied between the rules.
+    is applied between the rules and to the aggregate of each.
     """
-    funded = cut(prefer_state_funded(normalise_decisions(decisions, suffix)))
-    df = cut(resolve_decisions(funded))
-    df = keep_unambiguous(df, ["name"], "applicant_id")
+    funded = cut(prefer_state_funded(cut(normalise_decisions(decisions, suffix)), cut))
+    df = cut(resolve_decisions(funded, cut))
+    df = keep_unambiguous(df, ["name"], "applicant_id", cut)
     df = remap_key(df, aliases, "name")
     return df.select("cohort", "name", "applicant_id", "programme", "funding", "decision",
                      "n_programmes")

@@ -8,8 +8,6 @@ is never stripped, so a padded registry name does not match.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ from cohortlink.functions import (
 from cohortlink.operators import (
     group_size, link_full, prefer_if_any, prefer_when_multiple,
 )
-from cohortlink.session import keep_plan
-
-Cut = Callable[[DataFrame], DataFrame]
+from cohortlink.session import Cut, keep_plan
 
 # Funding code of a state-funded place, preferred when a person applied to
 # both funding variants of a programme.
@@ -56,7 +52,7 @@ def prefer_state_funded(df: DataFrame, keys=APPLICATION_KEY) -> DataFrame:
     return prefer_when_multiple(df, list(keys), F.col("funding") == F.lit(STATE_FUNDED))
 
 
-def clean_applications(applications: DataFrame, suffix: str = ENGLISH_SUFFIX) -> DataFrame:
+def clean_applications(applications: DataFrame, suffix: str = ENGLISH_SUFFIX, cut: Cut = keep_plan) -> DataFrame:
     """Normalised applications with funding variants resolved and namesakes removed.
 
     A name carrying two applicant ids within a cohort, after
@@ -65,6 +61,7 @@ def clean_applications(applications: DataFrame, suffix: str = ENGLISH_SUFFIX) ->
 
     Both rules are decided on one aggregate with a row per name, programme and
     cohort, so the applications are shuffled once for it and once for the join back.
+    ``cut`` is applied to that aggregate.
     """
     df = normalise_applications(applications, suffix)
     funded = F.coalesce(F.col("funding") == F.lit(STATE_FUNDED), F.lit(False))
@@ -75,8 +72,8 @@ def clean_applications(applications: DataFrame, suffix: str = ENGLISH_SUFFIX) ->
     # A name has no more rows here than there are programmes.
     of_name = Window.partitionBy(*PERSON_KEY)
     lowest, highest = (F.when(F.col("_alone"), F.col("_only")).otherwise(F.col(c)) for c in ("_lo", "_hi"))
-    kept = (groups.withColumns({"_lo": F.min(lowest).over(of_name), "_hi": F.max(highest).over(of_name)})
-            .where("_lo = _hi").select(*APPLICATION_KEY, "_alone"))
+    kept = cut(groups.withColumns({"_lo": F.min(lowest).over(of_name), "_hi": F.max(highest).over(of_name)})
+               .where("_lo = _hi").select(*APPLICATION_KEY, "_alone"))
     return df.join(kept, list(APPLICATION_KEY)).where(F.col("_alone") | funded).select(*df.columns)
 
 
@@ -93,7 +90,7 @@ def link_registry(clean: DataFrame, registry: DataFrame, cut: Cut = keep_plan) -
 
     Columns: ``cohort, name, applicant_id, programme, birth_date,
     registry_birth_date, start_text``.  ``cut`` is applied to the joined
-    rows, which the enrolled-only rule reads twice.
+    rows, which the enrolled-only rule reads twice, and to its aggregate.
     """
     apps = clean.select("name", "programme", "cohort", "applicant_id", "birth_date").distinct()
     reg = registry_cohorts(registry).select(
@@ -103,22 +100,24 @@ def link_registry(clean: DataFrame, registry: DataFrame, cut: Cut = keep_plan) -
     cond = ((apps["name"] == reg["_reg_name"]) & (apps["programme"] == reg["_reg_programme"])
             & (apps["cohort"] == reg["_reg_cohort"]))
     joined = cut(apps.join(reg, cond, "left").drop("_reg_name", "_reg_programme", "_reg_cohort"))
-    linked = prefer_if_any(joined, ["applicant_id"], F.col("start_text").isNotNull())
+    linked = prefer_if_any(joined, ["applicant_id"], F.col("start_text").isNotNull(), cut)
     return linked.select("cohort", "name", "applicant_id", "programme", "birth_date",
                          "registry_birth_date", "start_text")
 
 
-def outcomes_from_registry(linked: DataFrame, summary: DataFrame) -> DataFrame:
+def outcomes_from_registry(linked: DataFrame, summary: DataFrame, cut: Cut = keep_plan) -> DataFrame:
     """Outcome per person and programme, joining linked applications with roster summaries.
 
     ``n_programmes`` counts the joined rows of each applicant id, so it is
     taken after unsuccessful applications of an enrolled person were pruned.
+    ``cut`` is applied to the joined rows, so that the join runs once for both
+    the rows and their counts.
     """
     left = linked.select("name", "cohort", "programme", "start_text", "applicant_id")
     right = summary.select("name", "cohort", "n_courses", "courses")
-    joined = link_full(left, right, list(PERSON_KEY))
+    joined = cut(link_full(left, right, list(PERSON_KEY)))
     labelled = joined.withColumns({
         "outcome": classify_outcome("applicant_id", F.col("start_text").isNotNull()),
         "prepared": presence_flag("n_courses"),
     })
-    return group_size(labelled, ["applicant_id"], "n_programmes").select(*OUTCOME_COLUMNS)
+    return group_size(labelled, ["applicant_id"], "n_programmes", cut).select(*OUTCOME_COLUMNS)

@@ -8,6 +8,8 @@ non-empty cells only; share reports are dense over the observed levels
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,3 +169,50 @@ REPORTS = {
     "counts_by_application_load": (counts_by_application_load, True),
     "share_by_application_load": (share_by_application_load, True),
 }
+
+
+def _resampled_rates(draws: int, seed: int):
+    """Rates and intervals of one cohort, from the number of its people of each kind."""
+    def rates(kinds: pd.DataFrame) -> pd.DataFrame:
+        columns = ["prepared_rows", "prepared_admitted", "unprepared_rows", "unprepared_admitted"]
+        kinds = kinds.groupby(columns, as_index=False)["people"].sum()
+        people, rows = kinds["people"].to_numpy(), kinds[columns].to_numpy()
+        picked = np.random.default_rng(seed).multinomial(people.sum(), people / people.sum(), size=draws)
+        # The first line holds the people as they are.
+        sums = np.vstack([people, picked]) @ rows
+        with np.errstate(invalid="ignore"):
+            prepared, unprepared = (100 * sums[:, i + 1] / sums[:, i] for i in (0, 2))
+        found = []
+        for measure, pct in (("prepared", prepared), ("unprepared", unprepared), ("difference", prepared - unprepared)):
+            if not np.isnan(pct[0]):
+                drawn = pct[1:][~np.isnan(pct[1:])]
+                low, high = np.quantile(drawn if len(drawn) else pct[:1], [0.025, 0.975], method="inverted_cdf")
+                found.append((measure, pct[0], low, high))
+        return pd.DataFrame(found, columns=["measure", "pct", "low", "high"])
+
+    def of_cohort(key: tuple, kinds: pd.DataFrame) -> pd.DataFrame:
+        found = rates(kinds)
+        found.insert(0, "cohort", key[0])
+        return found
+    return of_cohort
+
+
+def admission_rate_intervals(persons: DataFrame, draws: int = 4000, seed: int = 0) -> DataFrame:
+    """Admission rates of prepared and unprepared applicants and their difference, with 95 % intervals.
+
+    The intervals are percentiles of the rates among as many people drawn at random with
+    replacement, ``draws`` times; a person's rows are drawn together.  A row for each cohort and
+    measure, and for all cohorts together (``all``); a rate of nobody is left out.
+
+    People with equal numbers of rows and admissions are alike for the rates.  So all draws are made
+    from the number of people of each kind, of which there are few, however many people there are.
+    """
+    admitted = F.col("outcome") == ADMITTED
+    people = persons.where(F.col("outcome").isin(ADMITTED, REJECTED)).groupBy("cohort", "name").agg(
+        F.count_if("prepared").alias("prepared_rows"), F.count_if(F.col("prepared") & admitted).alias("prepared_admitted"),
+        F.count_if(~F.col("prepared")).alias("unprepared_rows"),
+        F.count_if(~F.col("prepared") & admitted).alias("unprepared_admitted"))
+    kinds = people.groupBy(*[c for c in people.columns if c != "name"]).agg(F.count(F.lit(1)).alias("people"))
+    both = kinds.withColumn("cohort", F.explode(F.array("cohort", F.lit("all"))))
+    return both.groupBy("cohort").applyInPandas(
+        _resampled_rates(draws, seed), "cohort string, measure string, pct double, low double, high double")

@@ -69,13 +69,13 @@ def cohort_tables(src: Sources, cut: Callable[[DataFrame], DataFrame] = _keep) -
     corrected = cut(roster.roster_summary_corrected(
         roster_rows(src.roster_grid, sheets_of(DECISION_PATH_COHORTS)), src.birthplace_fixes,
         cut=cut))
-    clean_apps = cut(registry_path.clean_applications(src.applications))
+    clean_apps = cut(registry_path.clean_applications(src.applications, cut=cut))
     linked = cut(registry_path.link_registry(clean_apps, src.registry, cut))
     clean_dec = cut(decision_path.clean_decisions(src.decisions, src.name_aliases, cut=cut))
     return CohortTables(
         summary=summary, corrected=corrected, clean_applications=clean_apps, linked=linked,
         clean_decisions=clean_dec,
-        registry_outcomes=registry_path.outcomes_from_registry(linked, summary),
+        registry_outcomes=registry_path.outcomes_from_registry(linked, summary, cut),
         decision_outcomes=decision_path.outcomes_from_decisions(clean_dec, corrected),
     )
 

@@ -37,6 +37,10 @@ def output_root(spark: SparkSession) -> str:
         f"no output folder: set {OUTPUT_DIR_KEY} or {CHECKPOINT_DIR_KEY} to a shared folder")
 
 
+# A step that a plan is passed through: ``keep_plan`` or ``cut_lineage``.
+Cut = Callable[[DataFrame], DataFrame]
+
+
 def keep_plan(df: DataFrame) -> DataFrame:
     """Continue from ``df`` as it is: the cut that writes nothing."""
     return df

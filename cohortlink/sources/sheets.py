@@ -176,18 +176,39 @@ def scan_positional(grid: DataFrame, names: Sequence[str] = ROSTER_CELLS,
                        *[cell(i).alias(n) for i, n in enumerate(names)])
 
 
+def column_titles(cells: str = "cells") -> Column:
+    """Titles of a sheet's columns from its first row, each of them once.
+
+    A column without a title is named by its position (``column_3``), and a
+    repeated one by its count (``date``, ``date.1``, ``date.2``).
+    """
+    named = F.transform(cells, lambda c, i: F.coalesce(c, F.concat(F.lit("column_"), i + 1)))
+
+    def numbered(seen: Column, title: Column) -> Column:
+        earlier = F.size(F.filter(seen["given"], lambda t: t == title))
+        # The numbered name may be a title itself; then the next free number is taken.
+        free = F.filter(F.sequence(earlier, earlier + F.size(seen["given"])), lambda n: ~F.array_contains(
+            F.concat(seen["names"], named), F.concat(title, F.lit("."), n)))
+        name = F.when(earlier == 0, title).otherwise(F.concat(title, F.lit("."), F.get(free, F.lit(0))))
+        return F.struct(F.array_append(seen["given"], title).alias("given"), F.array_append(seen["names"], name).alias("names"))
+
+    none = F.array().cast("array<string>")
+    return F.aggregate(named, F.struct(none.alias("given"), none.alias("names")), numbered, lambda seen: seen["names"])
+
+
 def scan_sheet(grid: DataFrame, sheet: str, names: Sequence[str] | None = None) -> DataFrame:
     """Rows of one named sheet of each workbook below row 1, which holds the column titles.
 
     Each workbook's cells go by its own titles, in whatever order it has them;
     a title that it lacks gives nulls, and a column without one is named by its
-    position (``column_3``).  ``names`` lists the titles to return.
+    position (``column_3``).  Of columns with the same title, the later ones get a
+    number (``date.1``).  ``names`` lists the titles to return.
     Without it, all titles of all workbooks are returned, in the order of their
     first position.
     """
     rows = grid.where(F.col("sheet") == F.lit(sheet))
-    titles = rows.where(F.col("row_no") == 1).groupBy("workbook").agg(F.min(F.transform(
-        "cells", lambda c, i: F.coalesce(c, F.concat(F.lit("column_"), i + 1)))).alias("titles"))
+    titles = rows.where(F.col("row_no") == 1).groupBy("workbook").agg(
+        F.min(column_titles()).alias("titles"))
     if names is None:
         # One row per column title, not per data row.
         seen = (titles.select(F.posexplode("titles").alias("place", "title"))

@@ -21,7 +21,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
@@ -198,11 +197,12 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["workbook", "sheet", "sheet_no", "row_no", "cells"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            name = posixpath.basename(str(path))
             try:
-                rows = list(decode_workbook(name, bytes(content)))
-            except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ElementTree.ParseError):
-                rows = [(name, None, None, None, None)]
+                rows = list(decode_workbook(path, bytes(content)))
+            except MemoryError:
+                raise
+            except Exception:  # a damaged file may break any step of the decoding
+                rows = [(path, None, None, None, None)]
             if rows:
                 yield pd.DataFrame(rows, columns=columns)
 
@@ -210,9 +210,9 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Grid rows of every sheet of every workbook in ``files`` (``path``, ``content``).
 
-    ``files`` has the layout of Spark's ``binaryFile`` source; the workbook
-    name is the file name without its folder.  Cells that show a date hold it
-    as ISO text.  A file that can't be opened gives one row with its name alone.
+    ``files`` has the layout of Spark's ``binaryFile`` source; a workbook is named by
+    its path.  Cells that show a date hold it as ISO text.  A file that can't be
+    decoded, for whatever reason, gives one row with its name alone.
     """
     decoded = files.select("path", "content").mapInPandas(_decode_batches, _DECODED_SCHEMA)
     return decoded.select(
@@ -226,7 +226,11 @@ def missing_to_null(grid: DataFrame, tokens: Sequence[str] = MISSING) -> DataFra
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Grid rows of every XLSX workbook below ``path`` (files matching ``glob``)."""
+    """Grid rows of every XLSX workbook below the folder ``path`` (files matching ``glob``).
+
+    Workbooks are named by their path from there, so equal file names stay apart.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path))
-    return decode_workbooks(files)
+    below = F.substring_index("path", f"{path.rstrip('/').rsplit(':', 1)[-1]}/", -1)
+    return decode_workbooks(files.withColumn("path", below))

@@ -4,11 +4,17 @@ All names, courses and dates are made up for the test.
 """
 
 import datetime as dt
+import random
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlink.functions.text import calendar_date
+from cohortlink.operators import groups
 from cohortlink.plans import audit, reports
+from cohortlink.session import cut_lineage
 
 from .conftest import rows_of
 
@@ -74,3 +80,73 @@ def test_birth_date_mismatches(spark):
             ("D", "2001.01.01.", None), ("B", "2001.01.01.", "2001-01-02")]
     linked = spark.createDataFrame(rows, "name string, birth_date string, registry_birth_date string")
     assert rows_of(audit.birth_date_mismatches(linked)) == [("B", dt.date(2001, 1, 1), dt.date(2001, 1, 2))] * 2
+
+
+def one_error(a, b):
+    """Whether two names differ by one character missing, added or replaced, or by two swapped neighbours."""
+    if len(a) == len(b):
+        apart = [i for i in range(len(a)) if a[i] != b[i]]
+        swapped = len(apart) == 2 and apart[1] == apart[0] + 1 and a[apart[0]] == b[apart[1]] and a[apart[1]] == b[apart[0]]
+        return len(apart) == 1 or swapped
+    short, long = sorted((a, b), key=len)
+    return len(long) - len(short) == 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+
+def test_names_one_error_apart_pair_up(spark):
+    rng = random.Random(4)
+    names = ["".join(rng.choice("AÁB ") for _ in range(rng.randint(1, 6))) for _ in range(150)] + ["ADA  LO\xa0", "AD\U0001f600 LO", None]
+    rows = [(c, n, None, o, o == "admitted" and p, None) for n in names for c, o, p in [
+        (rng.choice(["x", "y"]), rng.choice(["admitted", "rejected", "not_applied", "not_applied"]), rng.random() < 0.2)]]
+    table = outcome_rows(spark, rows + rows[:20])
+    written = {(c, n, o, p) for c, n, _, o, p, _ in rows if n is not None}
+    pairs = {(c, n, m) for c, n, o, p in written if o != "not_applied" and not p
+             for d, m, q, _ in written if d == c and q == "not_applied" and one_error(" ".join(n.split()), " ".join(m.split()))}
+    options = Counter((c, n) for c, n, _ in pairs)
+    assert len(pairs) > 50
+    assert set(map(tuple, audit.misspelt_name_candidates(table).collect())) == {(*p, options[p[:2]]) for p in pairs}
+
+
+def test_intervals_match_drawing_people(spark):
+    rng = np.random.default_rng(1)
+    rows, people = [], []
+    for i in range(300):
+        prepared, won = i % 3 == 0, int(rng.integers(0, 3))
+        rows += [("2022/23", f"N{i}", None, "admitted", prepared, None)] * won
+        rows += [("2022/23", f"N{i}", None, "rejected", prepared, None)] * (won == 0)
+        people.append((prepared, won, max(won, 1)))
+    rows += [("2023/24", "ONE", None, "admitted", True, None), ("2023/24", "TWO", None, "not_applied", True, None)]
+    found = {(r["cohort"], r["measure"]): tuple(r)[2:] for r in reports.admission_rate_intervals(outcome_rows(spark, rows)).collect()}
+    people = np.array(people)
+    drawn = people[rng.integers(0, 300, size=(4000, 300))]
+
+    def pct(which):
+        return 100 * (drawn[..., 1] * which).sum(1) / (drawn[..., 2] * which).sum(1)
+    prepared, unprepared = pct(drawn[..., 0] == 1), pct(drawn[..., 0] == 0)
+    for measure, values in (("prepared", prepared), ("unprepared", unprepared), ("difference", prepared - unprepared)):
+        low, high = np.quantile(values, [0.025, 0.975])
+        assert found["2022/23", measure][1:] == pytest.approx((low, high), abs=(high - low) / 10)
+    assert found["2023/24", "prepared"] == (100, 100, 100) and ("2023/24", "difference") not in found
+    assert len(found) == 7
+
+
+def test_frequent_key_is_split_in_group_rules(spark):
+    """With half of all rows on one key, the join of the rule's aggregate to the rows is split."""
+    rows = spark.range(200_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), "id",
+                                       F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        for rule in (lambda: groups.prefer_if_any(rows, ["k"], F.col("id") % 3 == 0, cut_lineage),
+                     lambda: groups.prefer_when_multiple(rows, ["k"], F.col("id") % 3 == 0, cut_lineage),
+                     lambda: groups.keep_unambiguous(rows, ["k"], "k", cut_lineage),
+                     lambda: groups.group_size(rows, ["k"], "n", cut_lineage)):
+            result = rule()
+            result.collect()
+            assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -82,3 +82,13 @@ def test_first_header_decides_and_conflicts_fail_a_count(spark):
     assert sorted(r["cell_row_id"] for r in kept.collect()) == [3, 4]
     with pytest.raises(Exception, match="conflicting header rows"):
         sheets.promote_header(grid).count()
+
+
+def test_repeated_titles_are_numbered(spark):
+    grid = spark.createDataFrame([
+        (1, "a", "S", 0, 1, ["name", "date", "date", None, "date.1", "date"]), (2, "a", "S", 0, 2, list("123456")),
+        (3, "b", "S", 0, 1, ["date", "name"]), (4, "b", "S", 0, 2, ["7", "8"])],
+        "cell_row_id long, workbook string, sheet string, sheet_no int, row_no long, cells array<string>")
+    found = {r["workbook"]: r.asDict() for r in sheets.scan_sheet(grid, "S").collect()}
+    assert list(found["a"].items())[3:] == [("date", "2"), ("name", "1"), ("date.2", "3"), ("column_4", "4"), ("date.1", "5"), ("date.3", "6")]
+    assert found["b"]["date"] == "7" and found["b"]["name"] == "8" and found["b"]["date.1"] is None

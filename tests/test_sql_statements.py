@@ -2,7 +2,7 @@
 
 The ``odd`` folder holds the tables with nulls, repeated rows and repeated
 keys, so each cleaning rule meets its awkward cases.  A job named ``x``
-states its result in ``jobs.X_SQL``.
+states its result in ``job_statements.X_SQL``.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ import os
 
 import pytest
 
-from cohortlink import jobs
+from cohortlink import job_statements, jobs
 
 from .oracle import differences, duckdb_rows
 
-STATED = sorted(name[:-4].lower() for name in dir(jobs)
+STATED = sorted(name[:-4].lower() for name in dir(job_statements)
                 if name.endswith("_SQL") and not name.startswith("_"))
 
 
@@ -24,7 +24,7 @@ def test_job_matches_its_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     df = getattr(jobs, name)(spark, folder)
     rows = df.collect()
-    cols, expected = duckdb_rows(folder, getattr(jobs, f"{name.upper()}_SQL"))
+    cols, expected = duckdb_rows(folder, getattr(job_statements, f"{name.upper()}_SQL"))
     assert differences(df.columns, rows, cols, expected) == ""
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import zipfile
 
+from cohortlink import jobs
 from cohortlink.sources import workbooks
 
 from .conftest import rows_of
@@ -80,8 +81,8 @@ def test_decode_workbooks_spreads_files_and_hashes_row_ids(spark):
     grid = workbooks.decode_workbooks(files)
     assert grid.columns == list(workbooks.GRID_COLUMNS)
     got = rows_of(grid, "workbook", "sheet", "sheet_no", "row_no")
-    assert got == sorted([("one.xlsx", "Előkészítő_2021", 0, n) for n in range(1, 7)]
-                         + [("two.xlsx", "Megjegyzések", 0, 1)])
+    assert got == sorted([("file:/data/a/one.xlsx", "Előkészítő_2021", 0, n) for n in range(1, 7)]
+                         + [("file:/data/b/two.xlsx", "Megjegyzések", 0, 1)])
     ids = [r.cell_row_id for r in grid.collect()]
     assert len(set(ids)) == len(ids)
     again = {r.cell_row_id for r in workbooks.decode_workbooks(files).collect()}
@@ -94,7 +95,7 @@ def test_read_workbooks_from_a_folder(spark, tmp_path):
     (folder / "nested" / "one.xlsx").write_bytes(xlsx([("Előkészítő_2021", ROSTER)], SHARED))
     (folder / "readme.txt").write_text("not a workbook")
     grid = workbooks.read_workbooks(spark, str(folder))
-    assert grid.count() == 6
+    assert grid.count() == 6 and grid.first()["workbook"] == "nested/one.xlsx"
     assert rows_of(grid.where("row_no = 3"), "cells") == [([" Ada  Lo ", "Drawing", None, "36526"],)]
 
 
@@ -112,3 +113,25 @@ def test_date_cells_become_iso_text_and_damaged_files_are_named(spark):
         ("a.xlsx", "S", ["44805", "2022-09-01", "2022-09-01 12:00:00", "44805"]), ("cut.xlsx", None, None)]
     grid = spark.createDataFrame([(["NA", "x", None, ""],)], "cells array<string>")
     assert workbooks.missing_to_null(grid).first()["cells"] == [None, "x", None, None]
+
+
+def test_jobs_go_on_past_damaged_files_and_keep_equal_names_apart(spark, tmp_path, data_dir):
+    titles = '<row r="1"><c r="A1"><v>1</v></c></row>'
+    cells = ("K1", "ADA LO", "7", "2000-01-02", "X", "P", "2022.09.01.")
+    row = '<row r="2">' + "".join(f'<c r="{c}2" t="inlineStr"><is><t>{v}</t></is></c>' for c, v in zip("ABCDEFG", cells)) + "</row>"
+    # Deliberately damaged: a shared text that doesn't exist.
+    broken = xlsx([("S", '<row r="1"><c r="A1" t="s"><v>99</v></c></row>')], [])
+    good = xlsx([("S", titles + row)], [])
+    spark.createDataFrame([("a/x.xlsx", good), ("b/x.xlsx", good), ("b/bad.xlsx", broken), ("none.xlsx", b"")],
+                          "path string, content binary").write.parquet(str(tmp_path / "registry_workbooks.parquet"))
+    loaded = rows_of(jobs.load_registry_workbooks(spark, str(tmp_path)), "file", "row_no", "admission_id", "cohort")
+    assert loaded == [("a/x.xlsx", 2, 7, "2022/23"), ("b/x.xlsx", 2, 7, "2022/23")]
+    named = jobs.scan_workbooks(spark, str(tmp_path)).where("sheet is null")
+    assert rows_of(named, "workbook") == [("b/bad.xlsx",), ("none.xlsx",)]
+    # An applicant whose birth date differs from the one in both workbooks.
+    spark.createDataFrame([(7, "2022/23", "Ada Lo", "P", "A", "2000.01.03.", "HU", "X", None)],
+                          "applicant_id long, cohort string, name string, programme string, funding string, birth_date string,"
+                          "country string, town string, submitted_at timestamp").write.parquet(str(tmp_path / "applications.parquet"))
+    registry = spark.read.parquet(f"{data_dir}/sf0.001/registry.parquet").limit(0)
+    registry.write.parquet(str(tmp_path / "registry.parquet"))
+    assert rows_of(jobs.registry_birth_date_mismatch(spark, str(tmp_path)), "name") == [("ADA LO",)] * 2
