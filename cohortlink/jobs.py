@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortlink import functions as fn
 from cohortlink import operators as op
-from cohortlink.plans import audit, decision_path, outcomes, registry_path, reports, roster, study
+from cohortlink.plans import (
+    audit, comparisons, decision_path, disclosure, linkage, outcomes, registry_path, reports, roster, study,
+)
 from cohortlink.session import Scratch, cut_lineage, output_root, tidy
 from cohortlink.sources import sheets
 from cohortlink.sources.tables import read_table, read_written, table_path, write_table
@@ -633,6 +635,44 @@ def admission_rate_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.admission_rate_intervals(_persons(spark, source_dir))
 
 
+@tidy
+def registry_id_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications whose link to the registry by name disagrees with the admission ids."""
+    return linkage.registry_id_check(_clean_applications(spark, source_dir), read_table(spark, source_dir, "registry"), cut_lineage)
+
+
+@tidy
+def probable_participant_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Participants and applicants who are probably the same person, though written differently."""
+    return linkage.probable_participant_links(_roster(spark, source_dir, REGISTRY_PATH),
+                                              read_table(spark, source_dir, "applications"), cut_lineage)
+
+
+@tidy
+def reapplicant_admission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often rejected applicants are admitted a year later, by preparation before and since."""
+    return comparisons.reapplicant_admission_rate(_outcomes(spark, source_dir))
+
+
+@tidy
+def matched_admission_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admission of prepared applicants against unprepared ones who were as likely to take a course."""
+    return comparisons.matched_admission_effect(cut_lineage(_registry_outcomes(spark, source_dir)),
+                                                read_table(spark, source_dir, "applications"), cut_lineage)
+
+
+@tidy
+def publishable_programme_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admission counts per programme with totals, small numbers hidden beyond working out."""
+    return disclosure.publishable_programme_counts(_outcomes(spark, source_dir))
+
+
+@tidy
+def course_combination_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Courses often taken together, and how often those applicants were admitted."""
+    return comparisons.course_combination_rate(cut_lineage(_persons(spark, source_dir)), cut_lineage)
+
+
 @tidy
 def counts_by_course_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """People per number of course rows and outcome."""
