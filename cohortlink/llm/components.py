@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from cohortlink.session import Scratch
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hang every larger neighbour of a node on the node's smallest neighbour."""
+def _large_star(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Hang every larger neighbour of a node on the node's smallest neighbour.
+
+    Here and below, the smallest neighbours are written before they are joined to the links.
+    Spark can then split the join for a node with very many links, or send them to all tasks.
+    """
     both = links.select("child", "parent").union(links.select("parent", "child")).toDF("node", "near")
-    least = both.groupBy("node").agg(F.min("near").alias("near_least"))
+    least = scratch.cut(both.groupBy("node").agg(F.min("near").alias("near_least")))
     return (both.filter("near > node").join(least, "node")
             .select(F.col("near").alias("child"),
                     F.least("node", "near_least").alias("parent")))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them."""
-    least = links.groupBy("child").agg(F.min("parent").alias("least"))
+    least = scratch.cut(links.groupBy("child").agg(F.min("parent").alias("least")))
     moved = (links.join(least, "child").filter("parent > least")
              .select(F.col("parent").alias("child"), F.col("least").alias("parent")))
     return moved.union(least.select("child", F.col("least").alias("parent"))).distinct()
@@ -48,7 +52,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
                         .filter(a.isNotNull() & b.isNotNull() & (a != b)).distinct())
     state = _state(links)
     while True:
-        links = scratch.cut(_small_star(_large_star(links)))
+        links = scratch.cut(_small_star(scratch.cut(_large_star(links, scratch)), scratch))
         before, state = state, _state(links)
         if state == before:
             return links.select(F.col("child").alias("node"), F.col("parent").alias("component")).union(

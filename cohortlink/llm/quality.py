@@ -14,21 +14,22 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Labelled texts of each class that the model is fitted on, half for the dictionary and
-# half for the curve, and the characters taken of each: together they bound what the
-# Spark driver holds (64 MB of ASCII text at the most).
+from cohortlink.session import Scratch
+
+# Labelled texts of each class that the model is fitted on, half for the dictionary and half for the curve.
 SAMPLE_TEXTS = 4000
-SAMPLE_CHARS = 8192
+# A dictionary is trained on pieces of this size, cut from whole texts, and on no more than so many:
+# together they bound what the Spark driver holds (2 x 32 MB).
+PIECE_BYTES = 128
+SAMPLE_PIECES = 262_144
 DICTIONARY_BYTES = 112_640
 # Texts are compressed in blocks of this size.  A long text would otherwise become its own
 # dictionary, and the given one would hardly matter.
 BLOCK_BYTES = 2048
 LEVEL = 3
-# Fewer samples than this can't train a dictionary; they then form it as they are.
-LEAST_TRAINING_TEXTS = 200
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -38,14 +39,13 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
                                     write_checksum=False, write_dict_id=False)
 
 
-def _build_dictionary(texts: list[bytes]) -> bytes:
-    blocks = [t[i:i + BLOCK_BYTES] for t in texts for i in range(0, len(t), BLOCK_BYTES)]
-    if len(texts) >= LEAST_TRAINING_TEXTS:
-        try:
-            return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
-        except zstandard.ZstdError:  # too little variety in the samples, such as one text repeated
-            pass
-    return b" ".join(blocks)[:DICTIONARY_BYTES]
+def _build_dictionary(pieces: list[bytes]) -> bytes:
+    """A dictionary of what the pieces have in common; empty if they are too few or too much alike."""
+    size = min(DICTIONARY_BYTES, max(1024, sum(map(len, pieces))))
+    try:
+        return zstandard.train_dictionary(size, pieces).as_bytes()
+    except zstandard.ZstdError:
+        return b""
 
 
 def _fit_curve(x: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -93,36 +93,63 @@ def size_difference(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.
     return sum(len(bad.compress(b)) - len(good.compress(b)) for b in blocks) / max(1, len(text))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
-    """Fit the classifier on ``labels`` (``doc_id, quality`` 0 or 1) and the texts they name.
+def _differences(good: bytes, bad: bytes):
+    """The size difference of each whole text, worked out where the texts are."""
+    @F.pandas_udf("double")
+    def difference(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        judges = _compressor(good), _compressor(bad)
+        for texts in batches:
+            yield pd.Series([size_difference(bytes(t), *judges) for t in texts], dtype="float64")
+    return difference
+
+
+def _pieces(texts: DataFrame, most: int) -> list[bytes]:
+    """The whole ``texts`` in pieces, shuffled by a hash; of more than ``most`` pieces, the first.
+
+    Training looks for what is common in stretch after stretch of its input, so each should hold parts of many texts.
+    """
+    starts = F.sequence(F.lit(1), F.length("content"), F.lit(PIECE_BYTES))
+    cut = texts.select("doc_id", "content", F.explode(starts).alias("start")).select(
+        "doc_id", "start", F.substring("content", F.col("start"), F.lit(PIECE_BYTES)).alias("piece"))
+    drawn = cut.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(most)
+    return [bytes(r["piece"]) for r in drawn.select("piece").collect()]
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS,
+                        sample_pieces: int = SAMPLE_PIECES) -> QualityModel:
+    """Fit the classifier on ``labels`` (``doc_id, quality`` 0 or 1) and the whole texts they name.
+
+    At most ``sample_texts`` documents of each class are used, chosen by a hash of their id; every
+    other one goes into the class's dictionary, the rest into the curve.  A dictionary learns from at most
+    ``sample_pieces`` pieces, drawn from all parts of its texts.
 
-    At most ``sample_texts`` documents of each class are used, chosen by a hash
-    of their id, with the first ``SAMPLE_CHARS`` characters of each.  Labels that
-    are null or name no document, and empty texts, teach nothing.  If either
-    class is missing, the model gives every text the share of good labels (0.5
-    if there are no labels).
+    Labels that are null or name no document, and empty texts, teach nothing; repeated labels count
+    once, and of several texts with one id the smallest counts.  If a class is missing or has too little
+    text to train a dictionary, the model gives every text the share of good labels (0.5 if there are no labels).
     """
     known = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-    counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    counts = {0: 0, 1: 0} | {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     picked = None
     for quality in (0, 1):
         few = (known.filter(F.col("quality") == quality).select("doc_id", "quality")
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts))
         picked = few if picked is None else picked.union(few)
-    sample = (docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-              .join(F.broadcast(picked), "doc_id")  # no more than twice sample_texts rows
-              .filter(F.length("text") > 0)
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "quality")
-              .limit(2 * sample_texts).collect())
-    texts = {q: [r["text"].encode() for r in sample if r["quality"] == q] for q in (0, 1)}
-    if min(map(len, texts.values())) < 2:
-        share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
+    with Scratch(docs.sparkSession) as scratch:
+        texts = scratch.cut(docs.select("doc_id", "text").filter("text != ''")
+                            .join(F.broadcast(picked), "doc_id")  # no more than twice sample_texts rows
+                            .groupBy("doc_id", "quality").agg(F.min("text").cast("binary").alias("content")))
+        # Ids and classes alone, of a bounded number of texts.
+        turn = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")) % 2
+        parts = F.broadcast(texts.select("doc_id", "quality", turn.alias("turn")))
+        texts = texts.join(parts, ["doc_id", "quality"])
+        bad, good = (_build_dictionary(_pieces(texts.filter((F.col("quality") == q) & (F.col("turn") == 1)), sample_pieces))
+                     for q in (0, 1))
+        unseen = (texts.filter("turn = 0").select("doc_id", "quality", _differences(good, bad)("content").alias("x"))
+                  .orderBy("quality", "doc_id").collect() if good and bad else [])
+    x, y = (np.array([r[c] for r in unseen], float) for c in ("x", "quality"))
+    if len(set(y)) < 2:
+        share = (counts[1] + 0.5) / (sum(counts.values()) + 1)
         return QualityModel(b"", b"", 1.0, 0.0, float(np.log(share / (1 - share))))
-    good, bad = (_build_dictionary(texts[q][::2]) for q in (1, 0))
-    judges = _compressor(good), _compressor(bad)
-    unseen = [(t, q) for q in (0, 1) for t in texts[q][1::2]]
-    x = np.array([size_difference(t, *judges) for t, _ in unseen])
-    y = np.array([q for _, q in unseen], float)
     # The sample holds as many texts of either class; the weights restore their true shares.
     share = np.array([counts[0], counts[1]]) / sum(counts.values())
     weight = np.where(y == 1, share[1] / (y == 1).sum(), share[0] / (y == 0).sum()) * len(y)

@@ -126,7 +126,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_bits: int,
     components = connected_components(near_links(prints, max_bits), scratch)
     labelled = scratch.cut(prints.join(components, prints["print"] == components["node"], "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component")))
-    first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Written first, so that Spark can split the join for a large group.
+    first = scratch.cut(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")))
     return rows, labelled.join(first, "component").select("print", "component", "component_id")
 
 
