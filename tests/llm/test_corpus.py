@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortlink.llm import chat, hosts, mixing, neighbours, packing, quality, repeats, simhash, sketches, tokens
-from cohortlink.session import OUTPUT_DIR_KEY, output_root
+from cohortlink.llm.components import connected_components
+from cohortlink.session import OUTPUT_DIR_KEY, Scratch, output_root
 
 # Names that the operations use inside; tables may have them too.
 CLASHING = ("lang", "print", "copies", "hash", "doc", "pick", "slot", "text_key", "n_bytes", "kept", "finish", "component")
@@ -339,3 +340,22 @@ def test_pipeline_keeps_columns_and_leaves_only_its_result(spark, docs, tmp_path
     assert (batches.count() == 0) == empty
     assert len(list((tmp_path / "output" / "_lineage").iterdir())) == 1
     assert not list((tmp_path / "output" / "_scratch").iterdir())
+
+
+def test_quality_learns_from_whole_texts(spark):
+    """The classes differ only far behind the start of each text."""
+    rng = random.Random(8)
+    vocabulary = words(rng, 300).split()
+    rows = [(i, "-" * 9000 + " ".join(w if i % 2 else w.upper() + "!!" for w in rng.choices(vocabulary, k=200)), i % 2)
+            for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train_quality_model(table, table.select("doc_id", "quality"))
+    judge = model.scorer()
+    assert judge(" ".join(vocabulary[:60])) > 0.5 > judge(" ".join(w.upper() + "!!" for w in vocabulary[:60]))
+
+
+def test_hub_of_a_star_is_one_component(spark):
+    links = spark.createDataFrame([(5000, i) for i in range(2000)] + [(i, 9000) for i in range(8000, 8100)], "a long, b long")
+    with Scratch(spark) as scratch:
+        found = {r["node"]: r["component"] for r in connected_components(links, scratch).collect()}
+    assert found == {i: 0 for i in [*range(2000), 5000]} | {i: 8000 for i in [*range(8000, 8100), 9000]}
