@@ -95,7 +95,8 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     left, right = _variants(prints, max_bits)
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return left.join(right, "variant").filter((F.col("a") != F.col("b")) & (near <= max_bits)).select("a", "b")
+    # Spark takes the variants for as small as the fingerprints and would send them all through its driver.
+    return left.join(right.hint("merge"), "variant").filter((F.col("a") != F.col("b")) & (near <= max_bits)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

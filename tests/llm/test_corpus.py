@@ -359,3 +359,9 @@ def test_hub_of_a_star_is_one_component(spark):
     with Scratch(spark) as scratch:
         found = {r["node"]: r["component"] for r in connected_components(links, scratch).collect()}
     assert found == {i: 0 for i in [*range(2000), 5000]} | {i: 8000 for i in [*range(8000, 8100), 9000]}
+
+
+def test_fingerprint_variants_never_pass_through_the_driver(spark):
+    prints = spark.range(1000).select(F.col("id").alias("print"))
+    plan = simhash.near_links(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
