@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlink.functions.text import calendar_date
 from cohortlink.operators import groups
-from cohortlink.plans import audit, reports
+from cohortlink.plans import audit, decision_path, registry_path, reports
 from cohortlink.session import cut_lineage
 
 from .conftest import rows_of
@@ -150,3 +150,12 @@ def test_frequent_key_is_split_in_group_rules(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_cleaning_shuffles_the_rows_once_for_each_grouping(spark):
+    """Applications are brought together by name alone; decisions by name, by applicant and by name again."""
+    texts = ("cohort", "name", "new_name", "programme", "funding", "decision")
+    row = spark.range(1).select(F.col("id").alias("applicant_id"), *[F.concat(F.lit(c), "id").alias(c) for c in texts])
+    for cleaned, shuffles in ((registry_path.clean_applications(row), 1), (decision_path.clean_decisions(row, row), 3)):
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == shuffles
