@@ -159,3 +159,11 @@ def test_cleaning_shuffles_the_rows_once_for_each_grouping(spark):
     for cleaned, shuffles in ((registry_path.clean_applications(row), 1), (decision_path.clean_decisions(row, row), 3)):
         plan = cleaned._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_shortened_names_never_pass_through_the_driver(spark):
+    texts = [c for c in OUTCOMES.replace(" string", "").replace(" boolean", "").split(", ") if c != "prepared"]
+    table = spark.range(9).select(*[F.concat(F.lit(c), "id").alias(c) for c in texts], (F.col("id") > 4).alias("prepared"))
+    plan = audit.misspelt_name_candidates(table)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "rest#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
