@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -44,42 +45,52 @@ def _records(people: DataFrame, place: str, *ids: str) -> DataFrame:
     """Distinct people with the parts of their record that are compared."""
     parts = words(upper_key("name"))
     where = F.array_join(words(upper_key(place)), " ")
-    return (people.select("cohort", *ids, F.array_join(parts, " ").alias("name"), calendar_date("birth_date").alias("birth_date"),
-                          F.get(parts, F.lit(0)).alias("first_word"),
-                          F.array_join(F.slice(parts, F.lit(2), F.size(parts)), " ").alias("other_words"),
-                          F.when(where != "", where).alias("place"))
-            .where("name != '' AND birth_date IS NOT NULL AND cohort IS NOT NULL").distinct())
+    records = (people.select("cohort", *ids, F.array_join(parts, " ").alias("name"), calendar_date("birth_date").alias("birth_date"),
+                             F.when(where != "", where).alias("place"))
+               .where("name != '' AND birth_date IS NOT NULL AND cohort IS NOT NULL").distinct())
+    # Taken from the name afterwards, so that they aren't shuffled with it.
+    first = F.substring_index("name", " ", 1)
+    return records.withColumns({"first_word": first, "other_words": F.substring("name", F.length(first) + 2, F.length("name"))})
 
 
-def _agreement_counts(participants: DataFrame, applicants: DataFrame) -> dict[tuple, float]:
-    """How many pairs of one cohort and birth date agree (1), differ (0) or can't be compared (None) in each part.
+# Every choice of parts to agree in: 1 for each part that does.
+AGREEING = list(product((1, 0), repeat=len(COMPARED)))
+
+
+def agreeing_pairs(participants: DataFrame, applicants: DataFrame) -> DataFrame:
+    """The number of pairs of one cohort and birth date that agree in some parts, whatever the others do.
+
+    A row for each of ``AGREEING``, by its ``place_in_list``; ``placed_pairs`` are those of which both have a place.
 
     Pairs are counted, not made: records that agree in some parts form groups, and a
-    group's pairs are the product of its numbers of participants and applicants.
+    group's pairs are the product of its numbers of participants and applicants.  Each choice
+    is grouped on its own, so a task holds its records once and not once for every choice.
     """
     keys = ["cohort", "birth_date"]
     both = (participants.select(*keys, *COMPARED, F.lit(1).alias("p"), F.lit(0).alias("a"))
             .union(applicants.select(*keys, *COMPARED, F.lit(0), F.lit(1))))
-    subsets = list(product((1, 0), repeat=len(COMPARED)))
-    sets = [[*keys, *[c for c, used in zip(COMPARED, subset, strict=True) if used]] for subset in subsets]
     placed = F.col("place").isNotNull().cast("int")
-    groups = both.groupingSets(sets, *keys, *COMPARED).agg(
-        F.grouping_id().alias("left_out"), *[F.sum(F.col(c)).cast("double").alias(c) for c in ("p", "a")],
-        *[F.sum(F.col(c) * placed).cast("double").alias(f"placed_{c}") for c in ("p", "a")])
-    sums = {r["left_out"]: r for r in groups.groupBy("left_out").agg(
-        F.sum(F.col("p") * F.col("a")).alias("pairs"),
-        F.sum(F.col("placed_p") * F.col("placed_a")).alias("placed_pairs")).collect()}
-    if not sums:
-        return {}
-    # Pairs that agree in these parts, whatever the others do.
-    least = {s: sums[int("".join(str(1 - used) for used in s), 2)] for s in subsets}
+
+    def counted(at: int, agreeing: tuple) -> DataFrame:
+        parts = [c for c, agrees in zip(COMPARED, agreeing, strict=True) if agrees]
+        groups = both.groupBy(*keys, *parts).agg(
+            *[F.sum(F.col(c)).cast("double").alias(c) for c in ("p", "a")],
+            *[F.sum(F.col(c) * placed).cast("double").alias(f"placed_{c}") for c in ("p", "a")])
+        return groups.agg(F.lit(at).alias("place_in_list"), *[
+            F.coalesce(F.sum(F.col(f"{kind}p") * F.col(f"{kind}a")), F.lit(0.0)).alias(f"{kind}pairs") for kind in ("", "placed_")])
+    return reduce(DataFrame.union, [counted(at, agreeing) for at, agreeing in enumerate(AGREEING)])
+
+
+def _agreement_counts(participants: DataFrame, applicants: DataFrame) -> dict[tuple, float]:
+    """How many pairs of one cohort and birth date agree (1), differ (0) or can't be compared (None) in each part."""
+    least = {AGREEING[r["place_in_list"]]: r for r in agreeing_pairs(participants, applicants).collect()}
 
     def exactly(pattern: tuple, count) -> float:
         """Pairs that agree in these parts alone, by inclusion and exclusion."""
-        more = [s for s in subsets if len(s) == len(pattern) and all(a >= b for a, b in zip(s, pattern, strict=True))]
+        more = [s for s in AGREEING if all(a >= b for a, b in zip(s, pattern, strict=True))]
         return sum((-1) ** (sum(s) - sum(pattern)) * count(s) for s in more)
 
-    counts = {s: exactly(s, lambda t: least[t]["placed_pairs"]) for s in subsets}
+    counts = {s: exactly(s, lambda t: least[t]["placed_pairs"]) for s in AGREEING}
     for first, rest in product((1, 0), repeat=2):
         counts[first, rest, None] = sum(
             (-1) ** (f + r - first - rest) * (least[f, r, 0]["pairs"] - least[f, r, 0]["placed_pairs"])

@@ -40,3 +40,8 @@ def rows_of(df, *cols):
     picked = df.select(*cols) if cols else df
     return sorted((tuple(r) for r in picked.collect()),
                   key=lambda t: tuple((v is not None, v) for v in t))
+
+
+def physical_plan(df) -> str:
+    """The plan that Spark starts ``df`` with, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

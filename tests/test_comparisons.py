@@ -12,7 +12,7 @@ import pytest
 
 from cohortlink.plans import comparisons, disclosure, linkage
 
-from .conftest import rows_of
+from .conftest import physical_plan, rows_of
 
 OUTCOMES = "cohort string, name string, applicant_id bigint, programme string, outcome string, prepared boolean, courses string"
 
@@ -72,6 +72,17 @@ def test_probable_links_match_a_comparison_of_all_pairs(spark):
     assert got == pytest.approx(expected, abs=1e-6)
 
 
+def test_pairs_are_counted_without_repeating_records(spark):
+    people = spark.createDataFrame([("c", "2001-01-01", "A", "B", None), ("c", "2001-01-01", "A", "C", "U")],
+                                   "cohort string, birth_date string, first_word string, other_words string, place string")
+    counted = linkage.agreeing_pairs(people, people)
+    found = {linkage.AGREEING[r["place_in_list"]]: (r["pairs"], r["placed_pairs"]) for r in counted.collect()}
+    assert found[0, 0, 0] == found[1, 0, 0] == (4, 1)
+    assert found[0, 1, 0] == found[1, 1, 1] == (2, 1)
+    # An expansion gives each task eight times its records to group at once.
+    assert "Expand" not in physical_plan(counted)
+
+
 def test_reapplicants_by_preparation(spark):
     rows = [("2022/23", "A", "rejected", False), ("2022/23", "A", "rejected", True), ("2023/24", "A", "rejected", False),
             ("2024/25", "A", "admitted", True), ("2022/23", "B", "admitted", False), ("2022/23", "B", "rejected", False),
