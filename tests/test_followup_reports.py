@@ -16,7 +16,7 @@ from cohortlink.operators import groups
 from cohortlink.plans import audit, decision_path, registry_path, reports
 from cohortlink.session import cut_lineage
 
-from .conftest import rows_of
+from .conftest import physical_plan, rows_of
 
 OUTCOMES = ("cohort string, name string, programme string, outcome string, prepared boolean, courses string")
 
@@ -68,6 +68,26 @@ def test_alias_candidates(spark):
         ("c", "KIS ANNA MARIA", "KIS ANNA", 1), ("c", "NAGY  BELA", "NAGY BELA", 2), ("c", "NAGY  BELA", "NAGY BELA IVAN", 2)]
 
 
+def test_linked_applications_are_not_shuffled_by_programme(spark):
+    # Made-up applicants: one enrolled, one in another programme, one with two enrolments.
+    apps = spark.createDataFrame(
+        [("2022/23", n, i, p, "A", "2001.01.01.") for n, i, p in [("ADA", 1, "P"), ("ADA", 1, "Q"), ("BEA", 2, "P"), ("CIL", 3, "P")]],
+        "cohort string, name string, applicant_id bigint, programme string, funding string, birth_date string")
+    registry = spark.createDataFrame(
+        [(n, p, "2002.02.02.", "2022.09.01.") for n, p in [("Ada", "P"), ("Bea", "Q"), ("Cil", "P"), ("Cil", "P"), (None, "P"), ("Bea", None)]],
+        "print_name string, programme string, birth_date string, start_text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        linked = registry_path.link_registry(registry_path.clean_applications(apps), registry)
+        # Of the applications by name, of the registry, and of the linked rows by applicant.
+        assert physical_plan(linked).count("Exchange hashpartitioning") == 3
+        assert rows_of(linked, "name", "programme", "start_text") == [
+            ("ADA", "P", "2022.09.01."), ("BEA", "P", None), ("CIL", "P", "2022.09.01."), ("CIL", "P", "2022.09.01.")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_roster_name_conflicts(spark):
     rows = [("Ada ", "c", "2001.01.01."), ("ADA", "c", "2001-01-01"), ("ada", "c", "2002-01-01"), ("Ada", "c", "?"),
             ("Ada", "d", "2003-01-01"), (None, "c", "2001-01-01"), (None, "c", "2002-01-01")]
