@@ -5,6 +5,7 @@ All names, courses and dates are made up for the test.
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -68,6 +69,14 @@ def test_alias_candidates(spark):
         ("c", "KIS ANNA MARIA", "KIS ANNA", 1), ("c", "NAGY  BELA", "NAGY BELA", 2), ("c", "NAGY  BELA", "NAGY BELA IVAN", 2)]
 
 
+def test_names_are_told_apart_before_their_beginnings(spark):
+    pairs = []
+    audit.alias_candidates(outcome_rows(spark, [("c", "KIS ANNA", "P", "rejected", False, None)]), lambda df: pairs.append(df) or df)
+    plan = re.sub(r"(?m)^.*(Project|Filter).*\n", "", pairs[0]._jdf.queryExecution().optimizedPlan().toString())
+    assert "Generate" in plan
+    assert not re.search(r"Aggregate.*\n.*Generate", plan)
+
+
 def test_linked_applications_are_not_shuffled_by_programme(spark):
     # Made-up applicants: one enrolled, one in another programme, one with two enrolments.
     apps = spark.createDataFrame(
