@@ -97,6 +97,33 @@ def test_linked_applications_are_not_shuffled_by_programme(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_outcomes_shuffle_the_applications_twice(spark):
+    # Made-up applicants. Number 1 applied under two names and enrolled under one of them.
+    apps = spark.createDataFrame(
+        [("2022/23", n, i, p, "A", "2001.01.01.") for n, i, p in [
+            ("ADA", 1, "P"), ("ADA", 1, "Q"), ("ADA LO", 1, "P"), ("ADA LO", 1, "R"), ("BEA", 2, "P"), ("BEA", 2, "Q")]],
+        "cohort string, name string, applicant_id bigint, programme string, funding string, birth_date string")
+    registry = spark.createDataFrame([("Ada Lo", "R", None, "2022.09.01.")],
+                                     "print_name string, programme string, birth_date string, start_text string")
+    summary = spark.createDataFrame(
+        [(n, "2022/23", k, c) for n, k, c in [("ADA", 1, "x"), ("ADA", 2, "y; z"), ("BEA", 1, "x"), ("CIL", 1, "x"), (None, None, None)]],
+        "name string, cohort string, n_courses bigint, courses string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = registry_path.outcomes_from_registry(registry_path.clean_applications(apps), registry, summary)
+        # Of the applications by name, of the registry, of the summaries, and of the joined rows by applicant.
+        assert physical_plan(found).count("Exchange hashpartitioning") == 4
+        got = found.select("name", "applicant_id", "programme", "outcome", "n_courses", "n_programmes").collect()
+        assert sorted(map(tuple, got), key=repr) == sorted([
+            ("ADA", None, None, "not_applied", 1, None), ("ADA", None, None, "not_applied", 2, None),
+            ("ADA LO", 1, "R", "admitted", None, 1),
+            ("BEA", 2, "P", "rejected", 1, 2), ("BEA", 2, "Q", "rejected", 1, 2),
+            ("CIL", None, None, "not_applied", 1, None), (None, None, None, "not_applied", None, None)], key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_roster_name_conflicts(spark):
     rows = [("Ada ", "c", "2001.01.01."), ("ADA", "c", "2001-01-01"), ("ada", "c", "2002-01-01"), ("Ada", "c", "?"),
             ("Ada", "d", "2003-01-01"), (None, "c", "2001-01-01"), (None, "c", "2002-01-01")]
