misspelt_name_candidates: look long names up by quarters

Symptom: Comparing names shuffled more than the rest of the query together, as each name was sent once for every character left out.
Evidence: On 0.11 GB of tables the query wrote and read 743 MB in shuffles and took 1666 JVM CPU seconds a GB.
Fix: A name of 12 or more characters is now sent without each of its quarters instead, and the pairs that meet are compared in full. Shorter names go as before. The hashes are worked out in compiled code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2451 -> 1374 s, shuffle 7.31 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 617 -> 617 MB; at 6 GB of input CPU 10590 -> 5667 s, shuffle 37.99 -> 24.17 GB, spill 0.09 -> 0.08 GB, read 9.29 -> 9.29 GB, longest task 114 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2234 -> 1411 s, shuffle 6.67 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -108,19 +108,36 @@ def birth_date_mismatches(linked: DataFrame) -> DataFrame:
     return linked.withColumns(dates).where(F.col("birth_date") != F.col("registry_birth_date"))
 
 
-def _with_letters_left_out(names: DataFrame, column: str) -> DataFrame:
-    """Each name once for itself and once for each of its characters, left out in turn.
+# From this many characters on, names are looked up without a quarter of them; shorter ones without one character.
+LONG_NAME = 12
 
-    ``place`` is the position of the character left out (0 for none) and ``rest`` a hash of
-    what remains.  ``text`` is the name with single spaces, or null if the name is written so: a
-    name comes up many times here, so nothing is stored twice.
+
+def _with_parts_left_out(names: DataFrame, column: str) -> DataFrame:
+    """Each name under the hashes (``rest``) of what is left of it without some part.
+
+    Two names one typing error apart have such a rest in common.  A short name is taken whole
+    and without each of its characters in turn.  A long one has too many of them: it is taken without
+    each of its quarters, and one character more in case two are swapped where quarters meet.
+
+    Quarters are those of the shorter name's length, rounded down to an even number.  So an even name is also
+    cut like one that is a character shorter; one of ``LONG_NAME`` characters also counts as short.
+    ``text`` is the name with single spaces, or null if the name is written so: a name comes up
+    several times here, so nothing is stored twice.
     """
-    places = F.sequence(F.lit(0), F.length("text"))
-    shorter = F.transform(places, lambda i: F.struct(
-        F.xxhash64("cohort", _without(F.col("text"), i)).alias("rest"), i.alias(f"{column}_place")))
+    length = F.length("text")
+    characters = F.transform(F.sequence(F.lit(0), length), lambda i: F.xxhash64("cohort", _without(F.col("text"), i)))
+    even = [F.greatest(F.floor(n / 2) * 2, F.lit(LONG_NAME)).cast("int") for n in (length, length - 1)]
+    quarters = F.array(*[F.xxhash64("cohort", F.concat(
+        F.left("text", F.floor(n * i / 4).cast("int")), F.right("text", n - F.floor(n * (i + 1) / 4).cast("int") - 1)))
+        for n in even for i in range(4)])
+    none = F.array().cast("array<bigint>")
+    rests = F.array_distinct(F.concat(F.when(length <= LONG_NAME, characters).otherwise(none),
+                                      F.when(length >= LONG_NAME, quarters).otherwise(none)))
     return (names.select("cohort", F.col("name").alias(column)).distinct()
             .withColumn("text", F.array_join(words(column), " "))
-            .select("cohort", column, F.nullif("text", column).alias(f"{column}_text"), F.inline(shorter)))
+            .select("cohort", column, F.nullif("text", column).alias(f"{column}_text"), rests.alias("rests"))
+            # No name is without rests. A plain explode would look for such first and work them all out twice.
+            .select("cohort", column, f"{column}_text", F.explode_outer("rests").alias("rest")))
 
 
 def _without(text: Column, place: Column) -> Column:
@@ -129,6 +146,14 @@ def _without(text: Column, place: Column) -> Column:
         F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.length(text))))
 
 
+def _one_error_apart(a: Column, b: Column) -> Column:
+    """Whether two texts differ by a character missing, added or replaced, or by two neighbours swapped."""
+    edits = F.levenshtein(a, b, 2)
+    swapped = F.exists(F.sequence(F.lit(1), F.length(a) - 1), lambda i: b == F.concat(
+        F.substring(a, F.lit(1), i - 1), F.reverse(F.substring(a, i, F.lit(2))), F.substring(a, i + 2, F.length(a))))
+    return (edits == 1) | ((edits == 2) & (F.length(a) == F.length(b)) & swapped)
+
+
 def misspelt_name_candidates(outcomes: DataFrame, cut: Cut = keep_plan) -> DataFrame:
     """Applicants whose name is one typing error away from a participant's who is listed as not applied.
 
@@ -137,24 +162,18 @@ def misspelt_name_candidates(outcomes: DataFrame, cut: Cut = keep_plan) -> DataF
     of unprepared applicants.  ``n_options`` counts the participants that an applicant's
     name pairs with.
 
-    Names are indexed whole and with each character left out.  Two names one error
-    apart meet under such a key, and the characters left out tell which error it is,
-    so hardly any other names are ever compared.  ``cut`` is applied to the pairs, which are read twice.
+    Only names that agree but for one character, or for about a quarter of a long name, are
+    compared.  ``cut`` is applied to the pairs, which are read twice.
     """
     named = outcomes.where(F.col("name").isNotNull())
     applicants = named.where(F.col("outcome").isin(ADMITTED, REJECTED) & ~F.col("prepared"))
     participants = named.where(F.col("outcome") == NOT_APPLIED)
     # Spark takes the shortened names for as few as the names and would send them all through its driver.
-    met = _with_letters_left_out(applicants, "name").join(
-        _with_letters_left_out(participants, "new_name").hint("merge"), ["cohort", "rest"])
-    a, b = F.col("name_place"), F.col("new_name_place")
-    text, new_text = F.coalesce("name_text", "name"), F.coalesce("new_name_text", "new_name")
-    added = (a == 0) != (b == 0)
-    replaced = (a == b) & (a > 0)
-    swapped = (F.abs(a - b) == 1) & (a > 0) & (b > 0) & (
-        F.substring(text, a, F.lit(1)) == F.substring(new_text, b, F.lit(1)))
-    pairs = cut(met.where((added | replaced | swapped) & (text != new_text) & (_without(text, a) == _without(new_text, b)))
-                .select("cohort", "name", "new_name").distinct())
+    # The hash leads the join's keys, as rows are sorted faster by a number than by a text.
+    met = _with_parts_left_out(applicants, "name").join(
+        _with_parts_left_out(participants, "new_name").hint("merge"), ["rest", "cohort"])
+    apart = _one_error_apart(F.coalesce("name_text", "name"), F.coalesce("new_name_text", "new_name"))
+    pairs = cut(met.where(apart).select("cohort", "name", "new_name").distinct())
     return group_size(pairs, ["cohort", "name"], "n_options", cut)
 
 

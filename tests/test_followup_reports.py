@@ -162,6 +162,27 @@ def test_names_one_error_apart_pair_up(spark):
     assert set(map(tuple, audit.misspelt_name_candidates(table).collect())) == {(*p, options[p[:2]]) for p in pairs}
 
 
+def test_every_error_in_a_long_name_is_found(spark):
+    """Names of 10 and more letters, each against itself with every kind of error at every place."""
+    rng = random.Random(5)
+    pairs = set()
+    for length in [*range(10, 20), 27, 28]:
+        name = "".join(rng.choice("ABCDÉ") for _ in range(length))
+        for i in range(length + 1):
+            head, tail = name[:i], name[i:]
+            pairs |= {(name, other) for other in (head + "X" + tail, head + tail[1:], head + "X" + tail[1:], head + tail[1::-1] + tail[2:])}
+    pairs = {(a, b) for a, b in pairs if one_error(a, b)}
+    sides = {("x", *p) for p in pairs} | {("y", b, a) for a, b in pairs}
+    table = outcome_rows(spark, [(c, a, None, "rejected", False, None) for c, a, _ in sides]
+                         + [(c, b, None, "not_applied", True, None) for c, _, b in sides])
+    assert {tuple(r)[:3] for r in audit.misspelt_name_candidates(table).collect()} == sides
+
+
+def test_long_names_are_looked_up_in_few_ways(spark):
+    names = spark.createDataFrame([("x", "ABCDEFGHIJ" * n) for n in (2, 3, 9)], "cohort string, name string")
+    assert audit._with_parts_left_out(names, "name").count() <= 3 * 8
+
+
 def test_intervals_match_drawing_people(spark):
     rng = np.random.default_rng(1)
     rows, people = [], []
