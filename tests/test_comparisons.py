@@ -9,8 +9,9 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cohortlink.plans import comparisons, disclosure, linkage
+from cohortlink.plans import comparisons, disclosure, linkage, registry_path
 
 from .conftest import physical_plan, rows_of
 
@@ -31,6 +32,32 @@ def test_links_by_name_are_checked_against_ids(spark):
         ("2022/23", "FAN", 6, "P", "missed", None)]
 
 
+def test_checked_links_with_missing_and_several_ids(spark):
+    """Three people of one name are enrolled; each of them is known, and so is nobody else."""
+    apps = spark.createDataFrame([("2022/23", n, i, "P") for n, i in [("ADA", 1), ("ADA", 2), ("ADA", 3), ("ADA", 4), ("ADA", 4), ("ADA", None),
+                                                                      ("BEA", None), (None, 7), (None, 8)]],
+                                 "cohort string, name string, applicant_id bigint, programme string")
+    registry = spark.createDataFrame([("Ada", 1, "P", "2022.09.01."), ("Ada", 2, "P", "2022.09.01."), ("Ada", 5, "P", "2022.09.01."),
+                                      ("Ada", 3, "P", "2022.09.01."), (None, 7, "P", "2022.09.01.")],
+                                     "print_name string, admission_id bigint, programme string, start_text string")
+    assert rows_of(linkage.registry_id_check(apps, registry)) == [
+        ("2022/23", None, 7, "P", "missed", None), ("2022/23", "ADA", None, "P", "doubtful", None),
+        ("2022/23", "ADA", 4, "P", "doubtful", None)]
+
+
+def test_cleaned_applications_meet_registry_names_where_they_lie(spark):
+    """They are shuffled by name to be cleaned, and then once more, by id."""
+    row = spark.range(1).select(F.col("id").alias("applicant_id"), F.col("id").alias("admission_id"), *[
+        F.concat(F.lit(c), "id").alias(c) for c in ("cohort", "name", "print_name", "programme", "funding", "start_text")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(linkage.registry_id_check(registry_path.clean_applications(row), row))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 4  # two of them of the registry
+
+
 def test_match_probabilities_recover_a_known_mixture():
     share, match, other = 0.2, (0.9, 0.95, 0.7), (0.1, 0.02, 0.3)
 
