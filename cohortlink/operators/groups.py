namesake_report: shuffle the applications once

Symptom: Applications were shuffled for the funding rule twice, as rows and as counts, and twice more to count the ids of each name.
Evidence: By Spark's event log, the query wrote and read 273.5 MB in shuffles on 3.2 million applications and decisions, in 124 CPU seconds of tasks.
Fix: The rows are brought together by name and cohort once. The funding rule is a window there, unless its counts are written to split a frequent key, and the ids are counted in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 988 -> 743 s, shuffle 2.71 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.49 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4386 -> 3425 s, shuffle 16.12 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.92 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 932 -> 833 s, shuffle 2.49 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.47 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 520 -> 470 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlink.session import Cut, keep_plan
@@ -57,8 +57,12 @@ def prefer_when_multiple(df: DataFrame, keys: Sequence[str], predicate: Column,
     """
     keys = list(keys)
     base = df.where(keys_complete(keys))
-    counts = cut(base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows")))
-    out = base.join(counts, keys, "inner")
+    if cut is keep_plan:
+        # The join of an aggregate that isn't written can't be split; a window shuffles the rows once.
+        out = base.withColumn("_group_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    else:
+        counts = cut(base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows")))
+        out = base.join(counts, keys, "inner")
     keep = (F.col("_group_rows") == 1) | F.coalesce(predicate, F.lit(False))
     return out.where(keep).select(*df.columns)
 

@@ -47,8 +47,11 @@ def prefer_state_funded(df: DataFrame, keys=APPLICATION_KEY) -> DataFrame:
 
     Known bias: a group with several rows and no state-funded one loses
     all of them, and its person later shows as not applied.
+
+    The rows are brought together by name and cohort, as in :func:`clean_applications`, which also serves
+    rules by name that follow.
     """
-    return prefer_when_multiple(df, list(keys), F.col("funding") == F.lit(STATE_FUNDED))
+    return prefer_when_multiple(df.repartition(*PERSON_KEY), list(keys), F.col("funding") == F.lit(STATE_FUNDED))
 
 
 def clean_applications(applications: DataFrame, suffix: str = ENGLISH_SUFFIX) -> DataFrame:
